@@ -22,14 +22,18 @@ def _item_means(space: FeatureSpace) -> Column:
                      for i in range(len(space.items))]).alias("item_means")
 
 
-def group_profile(features: DataFrame, group: str, space: FeatureSpace,
+def group_profile(features: DataFrame, group, space: FeatureSpace,
                   hour_mean: bool = True, store_tickets: bool = True,
                   group_alias: str | None = None) -> DataFrame:
-    """One row per non-null ``group`` value, ascending.
+    """One row per non-null group value (or value combination), ascending.
 
-    Columns: group, tickets, item_means, [hour_mean], [store_tickets].
+    ``group`` is a column name or a list of them.  Columns: the group
+    column(s), tickets, item_means, [hour_mean], [store_tickets].
     """
-    rows = features.where(F.col(group).isNotNull())
+    groups = [group] if isinstance(group, str) else list(group)
+    rows = features
+    for g in groups:
+        rows = rows.where(F.col(g).isNotNull())
     aggs = [F.count(F.lit(1)).alias("tickets"), _item_means(space)]
     if hour_mean:
         aggs.append(F.avg("hour").cast("double").alias("hour_mean"))
@@ -39,27 +43,29 @@ def group_profile(features: DataFrame, group: str, space: FeatureSpace,
         aggs.append(F.array(*[F.sum(F.element_at("store_flags", j + 1)).cast("bigint")
                               for j in range(n_stores)]).alias("store_tickets")
                     if n_stores else F.array().cast("array<bigint>").alias("store_tickets"))
-    prof = rows.groupBy(group).agg(*aggs)
+    prof = rows.groupBy(*groups).agg(*aggs)
     if store_tickets and not inline:
-        prof = prof.join(_store_tickets_long(rows, group, space), group, "left")
-    out = group_alias or group
-    cols = [F.col(group).alias(out), "tickets", "item_means"]
+        prof = prof.join(_store_tickets_long(rows, groups, space), groups, "left")
+    names = list(groups)
+    if group_alias:
+        names[-1] = group_alias
+    cols = [F.col(g).alias(n) for g, n in zip(groups, names)] + ["tickets", "item_means"]
     if hour_mean:
         cols.append("hour_mean")
     if store_tickets:
         cols.append("store_tickets")
-    return prof.select(*cols).orderBy(out)
+    return prof.select(*cols).orderBy(*names)
 
 
-def _store_tickets_long(rows: DataFrame, group: str, space: FeatureSpace) -> DataFrame:
+def _store_tickets_long(rows: DataFrame, groups: list, space: FeatureSpace) -> DataFrame:
     """store_tickets for wide vocabularies: count per (group, location), then one array per group."""
     spark = rows.sparkSession
     vocab = spark.createDataFrame([(c, i) for i, c in enumerate(space.stores)], "location string, pos int")
-    counts = (rows.groupBy(group, "location").agg(F.count(F.lit(1)).alias("c"))
+    counts = (rows.groupBy(*groups, "location").agg(F.count(F.lit(1)).alias("c"))
               .join(bounded_broadcast(vocab), "location"))
     n = len(space.stores)
-    per_group = counts.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("pos", "c"))).alias("m"))
-    return per_group.select(group, F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+    per_group = counts.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("pos", "c"))).alias("m"))
+    return per_group.select(*groups, F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
                                                lambda i: F.coalesce(F.element_at("m", i), F.lit(0)).cast("bigint"))
                             .alias("store_tickets"))
 
