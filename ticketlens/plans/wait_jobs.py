@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.density import mixture_log_density, normal_density, normal_log_density
+from ticketlens.functions import density as dens
 from ticketlens.functions.text import service_mode_key
 from ticketlens.operators import em
 from ticketlens.operators.approx import approx_quantiles
@@ -36,16 +36,16 @@ def wait_sample(spark: SparkSession, folder: str, plausible: bool = False) -> Da
     return sample.select("ticket_id", "location", "service_mode", F.col("wait_minutes").alias("x"))
 
 
-def normal_density_job(spark: SparkSession, folder: str, mean: float = 10.0, std: float = 2.0) -> DataFrame:
+def normal_density(spark: SparkSession, folder: str, mean: float = 10.0, std: float = 2.0) -> DataFrame:
     x = F.col("x")
     return wait_sample(spark, folder).select("ticket_id", "x",
-                                             normal_density(x, mean, std).alias("density"),
-                                             normal_log_density(x, mean, std).alias("log_density"))
+                                             dens.normal_density(x, mean, std).alias("density"),
+                                             dens.normal_log_density(x, mean, std).alias("log_density"))
 
 
 def mixture_density(spark: SparkSession, folder: str, params: dict = START) -> DataFrame:
     x = F.col("x")
-    lmd = mixture_log_density(x, *(params[k] for k in em.PARAMS))
+    lmd = dens.mixture_log_density(x, *(params[k] for k in em.PARAMS))
     return wait_sample(spark, folder).select("ticket_id", "x", F.exp(lmd).alias("mixture_density"),
                                              lmd.alias("log_mixture_density"))
 
