@@ -125,6 +125,22 @@ def ticket_features(clean: DataFrame, space: FeatureSpace) -> DataFrame:
                        features.alias("features"))
 
 
+def ticket_rows(clean: DataFrame, items) -> DataFrame:
+    """Header rows (key, counts, hour) without a store layout, for tables whose vocabulary still grows."""
+    wide = header_item_counts(clean, items)
+    return wide.select(*HEADER_KEY, F.array(*[F.col(f"_i{i}") for i in range(len(items))]).alias("counts"),
+                       hour_of_day("order_timestamp").alias("hour"))
+
+
+def layout_features(rows: DataFrame, stores) -> DataFrame:
+    """Add store flags and the feature vector to (key, counts, hour) rows, for the given stores."""
+    flags = store_flags("location", stores)
+    return rows.select(*HEADER_KEY, "counts", "hour", flags.alias("store_flags")).withColumn(
+        "features", F.concat(F.transform("counts", lambda v: v.cast("double")),
+                             F.array(F.col("hour").cast("double")),
+                             F.transform("store_flags", lambda v: v.cast("double"))))
+
+
 def ticket_features_from_transactions(transactions: DataFrame, space: FeatureSpace) -> DataFrame:
     """Features from a transactions frame in the reference's shape (no validation)."""
     cols = transactions.select("ticket_id", "item_name", "item_count", "location", "order_timestamp")
