@@ -94,12 +94,38 @@ def _features_matrix(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(n, width)
 
 
+def _cluster_sums(x: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    """Per-cluster feature sums as one (k x n) @ (n x d) product."""
+    onehot = np.zeros((k, x.shape[0]))
+    onehot[labels, np.arange(x.shape[0])] = 1.0
+    return onehot @ x
+
+
 def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None):
     """Build the per-partition function of one pass.
 
     ``plan`` maps fit id -> (subset value or None, label centres,
-    previous label centres or None, distance centres).
+    previous label centres or None, distance centres).  Fits sharing a
+    subset are scored together: their centres are stacked so each batch
+    needs one distance computation per subset, not one per fit.
     """
+    groups: dict = {}
+    for fit, (value, c_label, c_prev, c_dist) in plan.items():
+        groups.setdefault(value, []).append(fit)
+    stacked = {}
+    for value, fits in groups.items():
+        blocks, offsets, prev_blocks, dist_blocks = [], {}, [], []
+        pos = 0
+        for fit in fits:
+            _, c_label, c_prev, c_dist = plan[fit]
+            offsets[fit] = (pos, pos + c_label.shape[0])
+            pos += c_label.shape[0]
+            blocks.append(c_label)
+            if c_prev is not None:
+                prev_blocks.append((fit, c_prev))
+            if c_dist is not c_label:
+                dist_blocks.append((fit, c_dist))
+        stacked[value] = (np.vstack(blocks), offsets, prev_blocks, dist_blocks)
 
     def run(batches):
         acc = {}
@@ -110,38 +136,38 @@ def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None)
             subset = None
             if subset_col is not None:
                 subset = np.asarray(batch.column(batch.schema.get_field_index(subset_col)).to_pylist(), dtype=object)
-            for fit, (value, c_label, c_prev, c_dist) in plan.items():
-                if value is not None:
-                    mask = subset == value
-                    if not mask.any():
-                        continue
-                    x = x_all[mask]
-                else:
-                    x = x_all
-                k = c_label.shape[0]
-                dl = _distances(x, c_label)
-                labels = np.argmin(dl, axis=1)
-                if c_dist is c_label:
-                    dmin = dl[np.arange(x.shape[0]), labels]
-                else:
-                    dmin = _distances(x, c_dist)[np.arange(x.shape[0]), labels]
-                counts = np.bincount(labels, minlength=k).astype(np.float64)
-                sums = np.zeros((k, width))
-                np.add.at(sums, labels, x)
-                sse = np.bincount(labels, weights=dmin, minlength=k)
-                if c_prev is not None:
-                    prev = np.argmin(_distances(x, c_prev), axis=1)
-                    changed = np.bincount(labels, weights=(prev != labels).astype(np.float64), minlength=k)
-                else:
-                    changed = np.zeros(k)
-                if fit in acc:
-                    a = acc[fit]
-                    a[0] += counts
-                    a[1] += sums
-                    a[2] += sse
-                    a[3] += changed
-                else:
-                    acc[fit] = [counts, sums, sse, changed]
+            for value, (c_all, offsets, prev_blocks, dist_blocks) in stacked.items():
+                x = x_all if value is None else x_all[subset == value]
+                if x.shape[0] == 0:
+                    continue
+                rows = np.arange(x.shape[0])
+                d_all = _distances(x, c_all)
+                prev = {f: np.argmin(_distances(x, c), axis=1) for f, c in prev_blocks}
+                dist = {f: c for f, c in dist_blocks}
+                for fit, (lo, hi) in offsets.items():
+                    k = hi - lo
+                    dl = d_all[:, lo:hi]
+                    labels = np.argmin(dl, axis=1)
+                    if fit in dist:
+                        dmin = _distances(x, dist[fit])[rows, labels]
+                    else:
+                        dmin = dl[rows, labels]
+                    counts = np.bincount(labels, minlength=k).astype(np.float64)
+                    sums = _cluster_sums(x, labels, k)
+                    sse = np.bincount(labels, weights=dmin, minlength=k)
+                    if fit in prev:
+                        changed = np.bincount(labels, weights=(prev[fit] != labels).astype(np.float64),
+                                              minlength=k)
+                    else:
+                        changed = np.zeros(k)
+                    if fit in acc:
+                        a = acc[fit]
+                        a[0] += counts
+                        a[1] += sums
+                        a[2] += sse
+                        a[3] += changed
+                    else:
+                        acc[fit] = [counts, sums, sse, changed]
         fits, clusters, poss, values = [], [], [], []
         for fit, (counts, sums, sse, changed) in acc.items():
             k = counts.shape[0]
@@ -192,35 +218,45 @@ def _update(centres: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.nda
 
 
 def lloyd(base: DataFrame, fits: dict, width: int, max_iter: int = 300,
-          features_col: str = "features", subset_col: str | None = None) -> dict:
+          features_col: str = "features", subset_col: str | None = None, stop: str = "labels") -> dict:
     """Run Lloyd iterations for several fits at once.
 
     Each fit assigns every row to its nearest centre (ties to the lowest
-    index); from the second assignment on it stops when no label changed;
-    otherwise each centre moves to the mean of its rows.  After
-    ``max_iter`` assignments the centres are updated once more.
+    index) and moves each centre to the mean of its rows (a centre without
+    rows stays).  With ``stop="labels"`` a fit stops, from the second
+    assignment on, when no label changed - the exact rule, which costs a
+    second distance computation per row.  With ``stop="centres"`` it stops
+    when the cluster sizes repeat and the centres stop moving (within
+    1e-12), which is the same fixed point found without tracking labels.
+    After ``max_iter`` assignments the centres are updated once more.
     """
-    state = {f: {"c": np.asarray(s.centres, dtype=np.float64), "prev": None, "value": s.subset_value}
-             for f, s in fits.items()}
+    exact = stop == "labels"
+    state = {f: {"c": np.asarray(s.centres, dtype=np.float64), "prev": None, "counts": None,
+                 "value": s.subset_value} for f, s in fits.items()}
     done: dict = {}
     assignment = 0
     while state:
         assignment += 1
-        plan = {f: (st["value"], st["c"], st["prev"], st["c"]) for f, st in state.items()}
+        plan = {f: (st["value"], st["c"], st["prev"] if exact else None, st["c"]) for f, st in state.items()}
         stats = lloyd_pass(base, plan, width, features_col, subset_col)
         for f in list(state):
             st = state[f]
             counts, sums, sse, changed = stats[f]
-            if assignment >= 2 and changed.sum() == 0:
+            new = _update(st["c"], counts, sums)
+            if exact and assignment >= 2 and changed.sum() == 0:
                 done[f] = KMeansResult(st["c"], st["c"], counts.astype(np.int64), sse, assignment, True)
                 del state[f]
                 continue
-            new = _update(st["c"], counts, sums)
+            if (not exact and st["counts"] is not None and np.array_equal(counts, st["counts"])
+                    and np.allclose(new, st["c"], rtol=1e-12, atol=1e-12)):
+                done[f] = KMeansResult(new, new, counts.astype(np.int64), sse, assignment, True)
+                del state[f]
+                continue
             if assignment >= max_iter:
                 done[f] = KMeansResult(new, st["c"], counts.astype(np.int64), None, assignment, False)
                 del state[f]
                 continue
-            st["prev"], st["c"] = st["c"], new
+            st["prev"], st["c"], st["counts"] = st["c"], new, counts
         if assignment >= max_iter:
             break
     capped = {f: r for f, r in done.items() if r.sse is None}
@@ -329,105 +365,118 @@ def closed_form_inertia(base: DataFrame, width: int, features_col: str = "featur
 
 
 # ---------------------------------------------------------------------------
-# Seeded fits: k-means|| seeding (Bahmani et al., 2012), several restarts.
+# Seeded fits: k-means|| seeding (Bahmani et al., 2012), many restarts at once.
+
+def _subset_mask(batch: pa.RecordBatch, subset_col, n: int):
+    if subset_col is None:
+        return None
+    return np.asarray(batch.column(batch.schema.get_field_index(subset_col)).to_pylist(), dtype=object)
+
+
+def _fast_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances through one matrix product; for seeding, where exact rounding does not matter."""
+    d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
+    return np.maximum(d, 0.0)
+
+
+def _stack_by_subset(cands):
+    """subset value -> (stacked candidates, [(restart, lo, hi)])."""
+    groups: dict = {}
+    for r, (value, c) in cands.items():
+        groups.setdefault(value, []).append((r, c))
+    out = {}
+    for value, items in groups.items():
+        spans, pos = [], 0
+        for r, c in items:
+            spans.append((r, pos, pos + c.shape[0]))
+            pos += c.shape[0]
+        out[value] = (np.vstack([c for _, c in items]), spans)
+    return out
+
 
-def _seed_partials(centre_sets, width: int, features_col: str, seed: int, rounds_oversample: float):
-    """Per partition: sample candidates with probability proportional to D^2.
+def _seed_round(cands, phis, oversample, width: int, features_col: str, subset_col, seed: int):
+    """Per partition: D^2 sampling for every restart, plus each restart's cost for the next round.
 
-    ``centre_sets`` maps restart -> current candidate centres; ``phi`` is
-    passed per restart.  Emits sampled rows as (restart, pos, value, row).
+    ``cands`` maps restart -> (subset value or None, candidate centres);
+    ``phis`` the restarts' costs, the sampling normaliser.  Emits sampled
+    rows (restart, features) and cost rows (restart, cost) - the cost being
+    that against the candidates of this round.
     """
-    centre_sets, phis = centre_sets
+    stacked = _stack_by_subset(cands)
 
     def run(batches):
-        import random
-        out_r, out_row, out_pos, out_val = [], [], [], []
+        picked_r, picked_x, cost = [], [], {r: 0.0 for r in cands}
         for b_index, batch in enumerate(batches):
-            x = _features_matrix(batch, features_col, width)
-            if x.shape[0] == 0:
+            x_all = _features_matrix(batch, features_col, width)
+            if x_all.shape[0] == 0:
                 continue
-            for r, cands in centre_sets.items():
-                d = _distances(x, cands).min(axis=1)
-                phi = phis[r]
-                if phi <= 0:
+            subset = _subset_mask(batch, subset_col, x_all.shape[0])
+            rng = np.random.default_rng([seed, b_index, x_all.shape[0],
+                                         int(abs(x_all[:, 0].sum()) * 1000) % (2 ** 31)])
+            for value, (c_all, spans) in stacked.items():
+                x = x_all if value is None else x_all[subset == value]
+                if x.shape[0] == 0:
                     continue
-                p = np.minimum(1.0, rounds_oversample * d / phi)
-                rng = np.random.default_rng([seed, r, b_index, int(x.shape[0]), int(d.sum() * 1e6) % (2**31)])
-                picked = np.nonzero(rng.random(x.shape[0]) < p)[0]
-                for i in picked:
-                    row_id = random.getrandbits(62)
-                    out_r.extend([r] * width)
-                    out_row.extend([row_id] * width)
-                    out_pos.extend(range(width))
-                    out_val.extend(x[i].tolist())
-        if out_r:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_r, pa.int32()), pa.array(out_row, pa.int64()),
-                 pa.array(out_pos, pa.int32()), pa.array(out_val, pa.float64())],
-                names=["restart", "row", "pos", "value"])
+                d_all = _fast_distances(x, c_all)
+                for r, lo, hi in spans:
+                    d = d_all[:, lo:hi].min(axis=1)
+                    cost[r] += float(d.sum())
+                    phi = phis.get(r)
+                    if not phi or phi <= 0:
+                        continue
+                    chosen = np.nonzero(rng.random(x.shape[0]) < np.minimum(1.0, oversample[r] * d / phi))[0]
+                    picked_r.extend([r] * len(chosen))
+                    picked_x.extend(x[chosen].tolist())
+        rs = picked_r + list(cost)
+        xs = picked_x + [None] * len(cost)
+        cs = [None] * len(picked_r) + [cost[r] for r in cost]
+        yield pa.RecordBatch.from_arrays([pa.array(rs, pa.int32()), pa.array(xs, pa.list_(pa.float64())),
+                                          pa.array(cs, pa.float64())], names=["restart", "x", "cost"])
 
     return run
 
 
-def _cost_partials(centre_sets, width: int, features_col: str):
+def _candidate_weights(cands, width: int, features_col: str, subset_col):
+    """Per partition: rows nearest each candidate, per restart (long form)."""
+    stacked = _stack_by_subset(cands)
+
     def run(batches):
-        acc = {r: 0.0 for r in centre_sets}
-        weights = {r: np.zeros(c.shape[0]) for r, c in centre_sets.items()}
+        weights = {r: np.zeros(c.shape[0]) for r, (_, c) in cands.items()}
         for batch in batches:
-            x = _features_matrix(batch, features_col, width)
-            if x.shape[0] == 0:
+            x_all = _features_matrix(batch, features_col, width)
+            if x_all.shape[0] == 0:
                 continue
-            for r, cands in centre_sets.items():
-                d = _distances(x, cands)
-                lab = np.argmin(d, axis=1)
-                acc[r] += float(d[np.arange(x.shape[0]), lab].sum())
-                weights[r] += np.bincount(lab, minlength=cands.shape[0])
+            subset = _subset_mask(batch, subset_col, x_all.shape[0])
+            for value, (c_all, spans) in stacked.items():
+                x = x_all if value is None else x_all[subset == value]
+                if x.shape[0] == 0:
+                    continue
+                d_all = _fast_distances(x, c_all)
+                for r, lo, hi in spans:
+                    weights[r] += np.bincount(np.argmin(d_all[:, lo:hi], axis=1), minlength=hi - lo)
         rs, idx, vals = [], [], []
-        for r in centre_sets:
-            rs.append(r)
-            idx.append(-1)
-            vals.append(acc[r])
-            for i, w in enumerate(weights[r]):
-                rs.append(r)
-                idx.append(i)
-                vals.append(float(w))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rs, pa.int32()), pa.array(idx, pa.int32()), pa.array(vals, pa.float64())],
-            names=["restart", "idx", "value"])
+        for r, w in weights.items():
+            rs.extend([r] * len(w))
+            idx.extend(range(len(w)))
+            vals.extend(w.tolist())
+        yield pa.RecordBatch.from_arrays([pa.array(rs, pa.int32()), pa.array(idx, pa.int32()),
+                                          pa.array(vals, pa.float64())], names=["restart", "idx", "value"])
 
     return run
 
 
-def _candidate_costs(base: DataFrame, centre_sets, width: int, features_col: str):
-    part = base.select(features_col).mapInArrow(_cost_partials(centre_sets, width, features_col),
-                                                "restart int, idx int, value double")
-    rows = part.groupBy("restart", "idx").agg(F.sum("value").alias("value")).collect()
-    phi = {r: 0.0 for r in centre_sets}
-    weights = {r: np.zeros(c.shape[0]) for r, c in centre_sets.items()}
-    for row in rows:
-        if row["idx"] == -1:
-            phi[row["restart"]] = row["value"]
-        else:
-            weights[row["restart"]][row["idx"]] = row["value"]
-    return phi, weights
-
-
 def _local_kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator,
                      iters: int = 30) -> np.ndarray:
-    """Weighted k-means++ and Lloyd on the (small) candidate set, as k-means|| prescribes."""
+    """Weighted k-means++ then weighted Lloyd on the small candidate set."""
     n = points.shape[0]
-    first = rng.choice(n, p=weights / weights.sum())
-    centres = [points[first]]
+    w0 = weights / weights.sum()
+    centres = [points[rng.choice(n, p=w0)]]
     d = _distances(points, np.asarray(centres)).min(axis=1)
     while len(centres) < k:
         w = weights * d
         if w.sum() <= 0:
-            remaining = [i for i in range(n) if not any(np.array_equal(points[i], c) for c in centres)]
-            if not remaining:
-                break
-            nxt = remaining[0]
-        else:
-            nxt = rng.choice(n, p=w / w.sum())
+            break
+        nxt = rng.choice(n, p=w / w.sum())
         centres.append(points[nxt])
         d = np.minimum(d, _distances(points, points[nxt][None, :])[:, 0])
     c = np.asarray(centres)
@@ -444,65 +493,98 @@ def _local_kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.ra
     return c
 
 
-def kmeans_parallel_starts(base: DataFrame, k: int, width: int, n_init: int = 10, seed: int = 0,
-                           rounds: int = 5, features_col: str = "features") -> dict:
-    """``n_init`` independent k-means|| starts, computed together.
+def seeded_starts(base: DataFrame, specs: dict, width: int, n_init: int = 10, seed: int = 0, rounds: int = 5,
+                  features_col: str = "features", subset_col: str | None = None) -> dict:
+    """k-means|| starts for many fits at once.
 
-    Each round samples about ``2k`` rows per restart with probability
-    proportional to their squared distance to the current candidates (one
-    scan for all restarts); the candidates are then weighted by the rows
-    they attract and reduced to k centres with weighted k-means++ on the
-    driver, where only O(k x rounds) candidate rows ever are.
+    ``specs`` maps a fit key to (k, subset value or None).  Each of the
+    ``n_init`` restarts of each fit starts from one random row of its
+    subset; each round then scans the rows once for all restarts, sampling
+    about 2k rows per restart with probability proportional to their
+    squared distance to the restart's candidates.  The candidates, weighted
+    by the rows nearest to them, are reduced to k centres with weighted
+    k-means++ on the driver, which never holds more than O(k x rounds)
+    rows per restart.  Returns (key, restart) -> (k, subset value, centres).
     """
-    first = base.select(features_col).sample(False, min(1.0, max(1e-9, 50.0 / max(1, _count(base)))),
-                                             seed=seed).limit(n_init * 4).collect()
-    if not first:
-        first = base.select(features_col).limit(n_init).collect()
-    rng = np.random.default_rng(seed)
-    cands = {r: np.asarray([first[rng.integers(len(first))][0]], dtype=np.float64) for r in range(n_init)}
-    oversample = 2.0 * k
-    for rnd in range(rounds):
-        phi, _ = _candidate_costs(base, cands, width, features_col)
-        part = base.select(features_col).mapInArrow(
-            _seed_partials((cands, phi), width, features_col, seed * 1000 + rnd, oversample),
-            "restart int, row bigint, pos int, value double")
-        picked = part.collect()
-        grouped: dict = {}
-        for row in picked:
-            grouped.setdefault(row["restart"], {}).setdefault(row["row"], np.zeros(width))[row["pos"]] = row["value"]
-        for r, rows in grouped.items():
-            cands[r] = np.vstack([cands[r]] + list(rows.values()))
-    _, weights = _candidate_costs(base, cands, width, features_col)
+    restarts = {}
+    for key, (k, value) in specs.items():
+        for r in range(n_init):
+            restarts[len(restarts)] = (key, r, k, value)
+    firsts = {}
+    for value in {v for (_, _, _, v) in restarts.values()}:
+        rows = base if value is None else base.where(F.col(subset_col) == F.lit(value))
+        need = sum(1 for (_, _, _, v) in restarts.values() if v == value)
+        picked = (rows.select(features_col, F.rand(seed).alias("_r")).orderBy("_r").limit(need)
+                  .collect())
+        if not picked:
+            raise ValueError("no rows to cluster")
+        firsts[value] = [np.asarray(p[0], dtype=np.float64) for p in picked]
+    cands, used = {}, {}
+    for rid, (_, _, _, value) in restarts.items():
+        i = used.get(value, 0)
+        used[value] = i + 1
+        cands[rid] = (value, firsts[value][i % len(firsts[value])][None, :])
+    oversample = {rid: 2.0 * k for rid, (_, _, k, _) in restarts.items()}
+    cols = [features_col] + ([subset_col] if subset_col else [])
+    phis: dict = {}
+    for rnd in range(rounds + 1):
+        round_fn = _seed_round(cands, phis if rnd else {}, oversample, width, features_col,
+                               subset_col, seed * 7919 + rnd)
+        out = base.select(*cols).mapInArrow(round_fn, "restart int, x array<double>, cost double")
+        rows = out.groupBy("restart").agg(F.sum("cost").alias("cost"),
+                                          F.collect_list("x").alias("xs")).collect()
+        new_phis = {}
+        for row in rows:
+            new_phis[row["restart"]] = row["cost"] or 0.0
+            if rnd and row["xs"]:
+                value, c = cands[row["restart"]]
+                cands[row["restart"]] = (value, np.vstack([c, np.asarray(row["xs"], dtype=np.float64)]))
+        phis = new_phis
+    wrows = (base.select(*cols).mapInArrow(_candidate_weights(cands, width, features_col, subset_col),
+                                           "restart int, idx int, value double")
+             .groupBy("restart", "idx").agg(F.sum("value").alias("value")).collect())
+    weights = {rid: np.zeros(c.shape[0]) for rid, (_, c) in cands.items()}
+    for row in wrows:
+        weights[row["restart"]][row["idx"]] = row["value"]
     starts = {}
-    for r in range(n_init):
-        pts, w = cands[r], weights[r] + 1e-12
-        starts[r] = _local_kmeans_pp(pts, w, k, np.random.default_rng([seed, r]))
+    for rid, (key, r, k, value) in restarts.items():
+        pts = cands[rid][1]
+        starts[(key, r)] = (k, value, _local_kmeans_pp(pts, weights[rid] + 1e-12, k,
+                                                        np.random.default_rng([seed, rid])))
     return starts
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
+def fit_best_of_many(base: DataFrame, specs: dict, width: int, n_init: int = 10, seed: int = 0,
+                     max_iter: int = 300, features_col: str = "features",
+                     subset_col: str | None = None) -> dict:
+    """Best of ``n_init`` seeded fits by inertia for every fit key, run to a fixed point, renumbered.
+
+    All restarts of all keys are seeded together and iterate together, so
+    the whole sweep costs about ``rounds + 2`` seeding scans plus the Lloyd
+    scans of its slowest restart.
+    """
+    starts = seeded_starts(base, specs, width, n_init, seed, features_col=features_col, subset_col=subset_col)
+    ids = {}
+    fits = {}
+    for (key, r), (k, value, centres) in starts.items():
+        if centres.shape[0] < k:
+            continue
+        fid = len(ids)
+        ids[fid] = key
+        fits[fid] = FitSpec(centres, value)
+    results = lloyd(base, fits, width, max_iter, features_col, subset_col, stop="centres")
+    best: dict = {}
+    for fid, res in results.items():
+        key = ids[fid]
+        if key not in best or (res.inertia, res.iterations) < (best[key].inertia, best[key].iterations):
+            best[key] = res
+    missing = set(specs) - set(best)
+    if missing:
+        raise ValueError(f"too few distinct rows to seed fits {sorted(missing)}")
+    return {key: renumbered(res) for key, res in best.items()}
 
 
 def fit_best_of(base: DataFrame, k: int, width: int, n_init: int = 10, seed: int = 0,
                 max_iter: int = 300, features_col: str = "features") -> KMeansResult:
-    """Best of ``n_init`` seeded fits by inertia, run to an exact fixed point, renumbered."""
-    if k == 1:
-        start = {0: FitSpec(first_distinct_rows_any(base, features_col))}
-        return renumbered(lloyd(base, start, width, max_iter, features_col)[0])
-    starts = kmeans_parallel_starts(base, k, width, n_init, seed, features_col=features_col)
-    fits = {r: FitSpec(c) for r, c in starts.items() if c.shape[0] == k}
-    results = lloyd(base, fits, width, max_iter, features_col)
-    best = min(results.values(), key=lambda r: (r.inertia, r.iterations))
-    return renumbered(best)
-
-
-def first_distinct_rows_any(base: DataFrame, features_col: str = "features") -> np.ndarray:
-    row = base.select(features_col).limit(1).collect()
-    if not row:
-        raise ValueError("no rows to cluster")
-    return np.asarray([row[0][0]], dtype=np.float64)
-
-
-def ceil_share(n: int, share: float) -> int:
-    return int(math.ceil(share * n))
+    """Best of ``n_init`` seeded k-means fits on all rows."""
+    return fit_best_of_many(base, {k: (k, None)}, width, n_init, seed, max_iter, features_col)[k]

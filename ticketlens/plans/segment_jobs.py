@@ -200,11 +200,9 @@ def split_given_start_fits(p: Prepared, base: DataFrame, k: int = 3) -> dict:
 
 
 def split_seeded_fits(p: Prepared, base: DataFrame, k: int = 3, n_init: int = 10, seed: int = 0) -> dict:
-    out = {}
-    for i, name in enumerate(SPLITS):
-        rows = base if name == "all" else base.where(F.col("split") == name)
-        out[name] = km.fit_best_of(rows, k, p.space.width, n_init=n_init, seed=seed + i)
-    return out
+    """Three independent seeded fits, one per subset, seeded and iterated together."""
+    specs = {name: (k, None if name == "all" else name) for name in SPLITS}
+    return km.fit_best_of_many(base, specs, p.space.width, n_init=n_init, seed=seed, subset_col="split")
 
 
 def _split_profiles(p: Prepared, fits: dict, base: DataFrame) -> DataFrame:
@@ -267,16 +265,17 @@ def elbow_given_starts(spark: SparkSession, folder: str, ks=range(1, 10)) -> Dat
     return spark.createDataFrame(rows, "k int, inertia double, iterations int")
 
 
+def seeded_elbow(p: Prepared, ks=range(1, 10), n_init: int = 10, seed: int = 0) -> list:
+    """(k, inertia) of seeded best-of-``n_init`` fits for every k, all fitted together; k = 1 in closed form."""
+    ks = list(ks)
+    fits = km.fit_best_of_many(p.features, {k: (k, None) for k in ks if k > 1}, p.space.width,
+                               n_init=n_init, seed=seed)
+    return [(k, km.closed_form_inertia(p.features, p.space.width) if k == 1 else fits[k].inertia) for k in ks]
+
+
 def elbow_curve(spark: SparkSession, folder: str, ks=range(1, 10), n_init: int = 10, seed: int = 0) -> DataFrame:
     """Inertia of seeded best-of-``n_init`` fits for each k; k = 1 in closed form."""
-    p = prepare(spark, folder)
-    rows = []
-    for k in ks:
-        if k == 1:
-            rows.append((1, km.closed_form_inertia(p.features, p.space.width)))
-        else:
-            rows.append((k, km.fit_best_of(p.features, k, p.space.width, n_init=n_init, seed=seed).inertia))
-    return spark.createDataFrame(rows, "k int, inertia double")
+    return spark.createDataFrame(seeded_elbow(prepare(spark, folder), ks, n_init, seed), "k int, inertia double")
 
 
 # ---------------------------------------------------------------------------
