@@ -308,3 +308,22 @@ def write_labelled_rows(rows: DataFrame, p: Prepared, path: str) -> None:
                        "hour", *[F.element_at("store_flags", j + 1).alias(name) for j, name in enumerate(p.space.flag_names)],
                        LABEL, decode_store("store_flags", p.space.stores).alias("store"))
     write_rows_csv(flat, path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests to check the split above.
+
+def _split_sql() -> str:
+    from ticketlens.plans.feature_jobs import FEATURE_ROWS_SQL
+
+    return ("WITH f AS (" + FEATURE_ROWS_SQL + """),
+t AS (SELECT DISTINCT ticket_id FROM f),
+r AS (SELECT ticket_id, row_number() OVER (ORDER BY md5('42:' || ticket_id::VARCHAR), ticket_id) AS rn,
+             count(*) OVER () AS n FROM t)
+SELECT f.ticket_id, f.location, f.order_timestamp,
+       CASE WHEN r.rn <= ceil(0.33::DOUBLE * r.n) THEN 'test' ELSE 'train' END AS split
+FROM f JOIN r USING (ticket_id)
+""")
+
+
+TRAIN_TEST_SPLIT_SQL = _split_sql()

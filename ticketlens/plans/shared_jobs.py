@@ -24,3 +24,20 @@ def shared_segment_profile(spark: SparkSession, folder: str, k: int = 3) -> Data
     features = persist(ticket_features(tx, space))
     fit = given_start_fit(features, space.width, k)
     return group_profile(labelled(features, fit), LABEL, space, group_alias="cluster")
+
+
+# Reference SQL (DuckDB) for the transactions view, used by the tests.
+SHARED_TRANSACTIONS_SQL = """
+SELECT l_orderkey AS ticket_id,
+       lower(p_type) AS item_name,
+       CAST(sum(l_quantity) AS BIGINT) AS item_count,
+       CAST(c_nationkey % 9 + 1 AS VARCHAR) AS location,
+       o_orderdate + INTERVAL '1' HOUR * CAST(o_orderkey % 24 AS INT) AS order_timestamp,
+       CAST(40 + c_nationkey % 9 AS DOUBLE) AS lat,
+       CAST(-80 - c_nationkey % 9 AS DOUBLE) AS long
+FROM lineitem
+JOIN part ON l_partkey = p_partkey
+JOIN orders ON l_orderkey = o_orderkey
+JOIN customer ON o_custkey = c_custkey
+GROUP BY ALL
+"""

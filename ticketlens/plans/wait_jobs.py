@@ -178,3 +178,91 @@ def em_fit_plausible_waits(spark: SparkSession, folder: str) -> DataFrame:
 def approx_wait_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     sample = wait_sample(spark, folder).withColumn("service_mode", service_mode_key("service_mode"))
     return approx_quantiles(sample, "x", ["location", "service_mode"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests to check the jobs above.  The
+# fit is unrolled into one CTE step per iteration.
+
+_SAMPLE_SQL = ("sample AS (SELECT DISTINCT ticket_id, wait_minutes AS x FROM ticket_waits "
+               "WHERE wait_minutes IS NOT NULL AND NOT isnan(wait_minutes))")
+_HALF_LOG_2PI = "0.9189385332046727"
+
+
+def _logs_sql(p: str) -> tuple[str, str]:
+    l0 = (f"(ln(1 - {p}.alpha) - 0.5 * ((x - {p}.u0) / {p}.std0) * ((x - {p}.u0) / {p}.std0)"
+          f" - ln({p}.std0) - {_HALF_LOG_2PI})")
+    l1 = (f"(ln({p}.alpha) - 0.5 * ((x - {p}.u1) / {p}.std1) * ((x - {p}.u1) / {p}.std1)"
+          f" - ln({p}.std1) - {_HALF_LOG_2PI})")
+    return l0, l1
+
+
+def _lse_sql(l0: str, l1: str) -> str:
+    return f"(greatest({l0}, {l1}) + ln(1 + exp(-abs({l0} - {l1}))))"
+
+
+def _start_sql(p: dict) -> str:
+    return ("SELECT " + ", ".join(f"{float(p[k])!r}::DOUBLE AS {k}" for k in em.PARAMS))
+
+
+def _em_trace_sql(start: dict, iterations: int = MAX_ITER, tol: float = TOL) -> str:
+    ctes = [_SAMPLE_SQL, f"p0 AS ({_start_sql(start)})"]
+    for t in range(iterations + 1):
+        l0, l1 = _logs_sql(f"p{t}")
+        lse = _lse_sql(l0, l1)
+        ctes.append(f"a{t} AS (SELECT count(*)::BIGINT AS n, sum({lse}) AS ll, sum(exp({l1} - {lse})) AS sg, "
+                    f"sum(exp({l0} - {lse})) AS sh, sum(exp({l1} - {lse}) * x) AS sgx, "
+                    f"sum(exp({l0} - {lse}) * x) AS shx, "
+                    f"sum(exp({l1} - {lse}) * (x - p{t}.u1) * (x - p{t}.u1)) AS sgd, "
+                    f"sum(exp({l0} - {lse}) * (x - p{t}.u0) * (x - p{t}.u0)) AS shd FROM sample, p{t})")
+        if t < iterations:
+            ctes.append(f"p{t + 1} AS (SELECT shx / sh AS u0, sgx / sg AS u1, greatest(sqrt(shd / sh), 1e-6) AS std0, "
+                        f"greatest(sqrt(sgd / sg), 1e-6) AS std1, sg / n AS alpha FROM a{t})")
+    rows = " UNION ALL ".join(f"SELECT {t} AS iteration, p{t}.*, a{t}.ll, a{t}.n FROM p{t}, a{t}"
+                              for t in range(iterations + 1))
+    ctes.append(f"steps AS ({rows})")
+    ctes.append("ranked AS (SELECT *, abs((ll - lag(ll) OVER (ORDER BY iteration)) / lag(ll) OVER (ORDER BY iteration))"
+                " AS relative_change FROM steps)")
+    ctes.append(f"last AS (SELECT coalesce(min(iteration) FILTER (WHERE relative_change < {tol!r}), {iterations})"
+                " AS t FROM ranked WHERE iteration >= 1)")
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+_TRACE_CTES = _em_trace_sql(START)
+
+EM_PARAMETER_TRACE_SQL = _TRACE_CTES + """
+SELECT u0, u1, std0, std1, alpha, iteration::INTEGER AS iteration, ll AS log_likelihood, relative_change
+FROM ranked WHERE iteration <= (SELECT t FROM last)
+"""
+
+EM_FIT_SQL = _TRACE_CTES + f"""
+SELECT r.u0, r.u1, r.std0, r.std1, r.alpha, r.iteration::INTEGER AS iterations,
+       r.relative_change < {TOL!r} AS converged,
+       CASE WHEN r.relative_change < {TOL!r} THEN prev.ll ELSE r.ll END AS log_likelihood, r.n
+FROM ranked r JOIN ranked prev ON prev.iteration = r.iteration - 1
+WHERE r.iteration = (SELECT t FROM last)
+"""
+
+_L0, _L1 = _logs_sql("p")
+_START_CTE = f"p AS ({_start_sql(START)})"
+
+NORMAL_DENSITY_SQL = f"""WITH {_SAMPLE_SQL}
+SELECT ticket_id, x, exp(-0.5 * ((x - 10) / 2) * ((x - 10) / 2)) / (2 * sqrt(2 * pi())) AS density,
+       -0.5 * ((x - 10) / 2) * ((x - 10) / 2) - ln(2.0) - {_HALF_LOG_2PI} AS log_density
+FROM sample
+"""
+
+MIXTURE_DENSITY_SQL = f"""WITH {_SAMPLE_SQL}, {_START_CTE}
+SELECT ticket_id, x, exp({_lse_sql(_L0, _L1)}) AS mixture_density, {_lse_sql(_L0, _L1)} AS log_mixture_density
+FROM sample, p
+"""
+
+EM_E_STEP_SQL = f"""WITH {_SAMPLE_SQL}, {_START_CTE}
+SELECT ticket_id, x, exp({_L1} - {_lse_sql(_L0, _L1)}) AS gamma FROM sample, p
+"""
+
+EM_LOG_LIKELIHOOD_SQL = f"""WITH {_SAMPLE_SQL}, {_START_CTE}
+SELECT count(*)::BIGINT AS n, sum({_lse_sql(_L0, _L1)}) AS log_likelihood FROM sample, p
+"""
+
+EM_M_STEP_SQL = _TRACE_CTES + "SELECT u0, u1, std0, std1, alpha FROM p1"
