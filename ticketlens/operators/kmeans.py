@@ -83,6 +83,46 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return d
 
 
+def _fast_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances through one matrix product (rounding differs from the ordered sum)."""
+    d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
+    return np.maximum(d, 0.0)
+
+
+# Rows whose two nearest centres are closer than this share of the distance
+# scale are re-scored with the ordered sum.  The matrix-product rounding
+# error is about 1e-14 of the scale, so this leaves a wide margin.
+_TIE_MARGIN = 1e-9
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray, fast: np.ndarray | None = None) -> np.ndarray:
+    """Index of the nearest centre exactly as the ordered sum ranks it, ties to the lowest.
+
+    The matrix-product distances decide every row whose best two centres are
+    clearly apart; the remaining near-ties are re-scored with the ordered sum.
+    """
+    k = centres.shape[0]
+    if k == 1:
+        return np.zeros(x.shape[0], dtype=np.int64)
+    d = _fast_distances(x, centres) if fast is None else fast
+    two = np.partition(d, 1, axis=1)[:, :2]
+    scale = (x * x).sum(axis=1) + float((centres * centres).sum(axis=1).max()) + 1.0
+    labels = np.argmin(d, axis=1)
+    near_tie = (two[:, 1] - two[:, 0]) <= _TIE_MARGIN * scale
+    if near_tie.any():
+        labels[near_tie] = np.argmin(_distances(x[near_tie], centres), axis=1)
+    return labels
+
+
+def _distance_to(x: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Ordered-sum squared distance of each row to its own centre."""
+    diff = x - centres[labels]
+    acc = np.zeros(x.shape[0])
+    for j in range(x.shape[1]):
+        acc += diff[:, j] * diff[:, j]
+    return acc
+
+
 def _features_matrix(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
     arr = batch.column(batch.schema.get_field_index(col))
     n = batch.num_rows
@@ -140,18 +180,14 @@ def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None)
                 x = x_all if value is None else x_all[subset == value]
                 if x.shape[0] == 0:
                     continue
-                rows = np.arange(x.shape[0])
-                d_all = _distances(x, c_all)
-                prev = {f: np.argmin(_distances(x, c), axis=1) for f, c in prev_blocks}
+                d_all = _fast_distances(x, c_all)
+                prev = {f: _nearest(x, c) for f, c in prev_blocks}
                 dist = {f: c for f, c in dist_blocks}
                 for fit, (lo, hi) in offsets.items():
                     k = hi - lo
-                    dl = d_all[:, lo:hi]
-                    labels = np.argmin(dl, axis=1)
-                    if fit in dist:
-                        dmin = _distances(x, dist[fit])[rows, labels]
-                    else:
-                        dmin = dl[rows, labels]
+                    centres = c_all[lo:hi]
+                    labels = _nearest(x, centres, d_all[:, lo:hi])
+                    dmin = _distance_to(x, dist.get(fit, centres), labels)
                     counts = np.bincount(labels, minlength=k).astype(np.float64)
                     sums = _cluster_sums(x, labels, k)
                     sse = np.bincount(labels, weights=dmin, minlength=k)
@@ -373,12 +409,6 @@ def _subset_mask(batch: pa.RecordBatch, subset_col, n: int):
     return np.asarray(batch.column(batch.schema.get_field_index(subset_col)).to_pylist(), dtype=object)
 
 
-def _fast_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances through one matrix product; for seeding, where exact rounding does not matter."""
-    d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
-    return np.maximum(d, 0.0)
-
-
 def _stack_by_subset(cands):
     """subset value -> (stacked candidates, [(restart, lo, hi)])."""
     groups: dict = {}
