@@ -39,8 +39,13 @@ class CheckedLines:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id`` (copies of a line are equal)."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``.
+
+    Copies of a line are equal rows, so a ``distinct`` over the columns
+    validation needs gives one row per line.  It plans a partial hash
+    aggregation, and the free-text ``note`` never enters the shuffle.
+    """
+    return lines.select(*[c for c in lines.columns if c != "note"]).distinct()
 
 
 def menu_names(menu: DataFrame) -> DataFrame:
@@ -123,8 +128,8 @@ def multi_header_tickets(clean: DataFrame) -> DataFrame:
 def late_lines(lines: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Lines that reached the feed more than ``threshold_seconds`` after their order time,
     counted per store and order date (a null store is its own group)."""
-    delay = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-             - F.unix_micros(F.col("order_timestamp").cast("timestamp")))
+    # Wall-clock difference of the two timestamp_ntz values: no session time zone enters it.
+    delay = F.expr("timestampdiff(MICROSECOND, order_timestamp, ingested_at)")
     return (distinct_lines(lines)
             .where(F.col("order_timestamp").isNotNull())
             .withColumn("delay_us", delay)
