@@ -57,3 +57,8 @@ def service_mode_key(col: Column | str) -> Column:
     """Service mode lower-cased with '-' read as '_' ('Drive-Thru' -> 'drive_thru')."""
     c = F.col(col) if isinstance(col, str) else col
     return F.translate(F.lower(c), "-", "_")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime, with no time-zone conversion."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

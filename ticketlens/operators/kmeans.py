@@ -329,8 +329,24 @@ def first_distinct_rows(base: DataFrame, order_cols, count: int, features_col: s
 # ---------------------------------------------------------------------------
 # JVM-side scoring against fixed centres.
 
+# Up to this many features a distance is written out as plain arithmetic,
+# which whole-stage code generation compiles; wider vectors use a fold.
+_INLINE_DISTANCE_WIDTH = 256
+
+
 def squared_distance(features: Column, centre) -> Column:
-    """Sum of squared differences, folded left to right in feature order."""
+    """Sum of squared differences, added left to right in feature order.
+
+    Starting from the first term, ``((t0 + t1) + t2) + ...`` adds in the same
+    order as the NumPy passes, so both give the same bits.
+    """
+    if len(centre) <= _INLINE_DISTANCE_WIDTH:
+        total = None
+        for j, v in enumerate(centre):
+            diff = F.element_at(features, j + 1) - F.lit(float(v))
+            term = diff * diff
+            total = term if total is None else total + term
+        return total if total is not None else F.lit(0.0)
     c = F.array(*[F.lit(float(v)) for v in centre])
     sq = F.zip_with(features, c, lambda a, b: (a - b) * (a - b))
     return F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketlens.functions.text import wall_clock
 from ticketlens.operators import kmeans as km
 from ticketlens.operators.features import HEADER_KEY, decode_store
 from ticketlens.operators.joins import bounded_broadcast
@@ -156,9 +157,9 @@ def segment_share_by_week(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_score_tickets(spark: SparkSession, folder: str, cutoff: dt.datetime = SCORING_CUTOFF) -> DataFrame:
     """Fit on tickets before ``cutoff``; assign every later ticket to the nearest fixed centre."""
     p = prepare(spark, folder)
-    train = p.features.where(F.col("order_timestamp") < F.lit(cutoff))
+    train = p.features.where(F.col("order_timestamp") < wall_clock(cutoff))
     fit = given_start_fit(train, p.space.width)
-    scored = p.features.where(F.col("order_timestamp") >= F.lit(cutoff))
+    scored = p.features.where(F.col("order_timestamp") >= wall_clock(cutoff))
     return km.assign(scored, fit.centres, label_col="cluster").select(*HEADER_KEY, "cluster", "distance")
 
 
