@@ -34,10 +34,21 @@ RULES = ["null_item", "unknown_item", "null_count", "bad_count",
 
 @dataclass(frozen=True)
 class CheckedLines:
+    """The checked lines as one frame (``status`` 'clean' or 'quarantine'), and both views of it."""
+
+    table: DataFrame
     clean: DataFrame
     quarantine: DataFrame
 
 
+def clean_view(table: DataFrame) -> DataFrame:
+    return table.where(F.col("status") == "clean").select(*CLEAN_COLUMNS)
+
+
+def quarantine_view(table: DataFrame) -> DataFrame:
+    return table.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``.
 
@@ -77,13 +88,11 @@ def check_lines(lines: DataFrame, menu: DataFrame, sites: DataFrame,
               .when(F.col("site_location").isNull(), F.lit("unknown_location"))
               .when(F.col("order_timestamp").isNull(), F.lit("null_time")))
     checked = joined.withColumn("reason", reason)
-    clean = (checked.where(F.col("reason").isNull())
-             .select("line_id", "ticket_id", F.col("norm_name").alias("item_name"),
-                     "item_count", "location", "order_timestamp", "lat", "long", "ingested_at"))
-    quarantine = (checked.where(F.col("reason").isNotNull())
-                  .select("line_id", "ticket_id", "reason",
-                          F.col("item_name").alias("raw_item_name"), "ingested_at"))
-    return CheckedLines(clean, quarantine)
+    table = checked.select(
+        "line_id", "ticket_id", F.col("norm_name").alias("item_name"), F.col("item_name").alias("raw_item_name"),
+        "item_count", "location", "order_timestamp", "lat", "long", "ingested_at", "reason",
+        F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"))
+    return CheckedLines(table, clean_view(table), quarantine_view(table))
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:

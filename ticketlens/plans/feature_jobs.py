@@ -45,7 +45,7 @@ def write_ticket_features(spark: SparkSession, folder: str, output_dir: str | No
     """Raw feed to written feature table; the quarantine of invalid lines is written beside it."""
     p = prepare(spark, folder)
     out = job_output(spark, "features", output_dir)
-    write_table(p.checked.quarantine, f"{out}/quarantine")
+    p.write_checked(out)
     return write_table(feat.ticket_features(p.clean, p.space), f"{out}/ticket_features")
 
 

@@ -1,7 +1,8 @@
 """A feature table that takes newly arrived lines without a full rebuild.
 
-A feature store folder holds three Parquet tables: ``clean_lines``,
-``quarantine`` and ``ticket_features``.  Merging new raw lines:
+A feature store folder holds two Parquet tables: ``checked_lines``
+(partitioned by ``status``: the clean lines and the quarantine) and
+``ticket_features``.  Merging new raw lines:
 
 1. drops lines whose ``line_id`` is already in the store (redelivered
    copies change nothing) and de-duplicates the rest;
@@ -23,20 +24,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators.cleaning import check_lines, distinct_lines
+from ticketlens.operators.cleaning import check_lines, clean_view, distinct_lines
 from ticketlens.operators.features import HEADER_KEY, layout_features, ticket_features, ticket_rows
 from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
 
-TABLES = ("clean_lines", "quarantine", "ticket_features")
+TABLES = ("checked_lines", "ticket_features")
+
+
+def _read_checked(spark: SparkSession, store: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{store}/checked_lines")
 
 
 def build_store(spark: SparkSession, lines: DataFrame, menu: DataFrame, sites: DataFrame, out: str) -> str:
     """Validate ``lines`` and write a fresh feature store at ``out``."""
     checked = check_lines(lines, menu, sites)
-    checked.clean.write.mode("errorifexists").parquet(f"{out}/clean_lines")
-    checked.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean_lines")
+    checked.table.write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked_lines")
+    clean = clean_view(_read_checked(spark, out, checked.table.schema))
     space = FeatureSpace(tuple(item_vocabulary_list(menu)), tuple(store_vocabulary_list(clean)))
     ticket_features(clean, space).write.mode("errorifexists").parquet(f"{out}/ticket_features")
     return out
@@ -45,23 +49,23 @@ def build_store(spark: SparkSession, lines: DataFrame, menu: DataFrame, sites: D
 def merge_lines(spark: SparkSession, store: str, new_lines: DataFrame, menu: DataFrame, sites: DataFrame,
                 out: str) -> str:
     """Merge ``new_lines`` into the store at ``store``; write the merged store at ``out``."""
-    old_clean = spark.read.parquet(f"{store}/clean_lines")
-    old_quarantine = spark.read.parquet(f"{store}/quarantine")
+    fresh_lines = distinct_lines(new_lines)
+    schema = check_lines(fresh_lines, menu, sites, deduplicate=False).table.schema
+    old_checked = _read_checked(spark, store, schema)
     old_features = spark.read.parquet(f"{store}/ticket_features")
-    known = old_clean.select("line_id").unionByName(old_quarantine.select("line_id"))
-    fresh = distinct_lines(new_lines).join(known, "line_id", "left_anti")
+    fresh = fresh_lines.join(old_checked.select("line_id"), "line_id", "left_anti")
     checked = check_lines(fresh, menu, sites, deduplicate=False)
-    new_clean = checked.clean
-    touched = new_clean.select("ticket_id").distinct()
-    checked.clean.unionByName(old_clean).write.mode("errorifexists").parquet(f"{out}/clean_lines")
-    checked.quarantine.unionByName(old_quarantine).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    all_clean = spark.read.parquet(f"{out}/clean_lines")
+    touched = checked.clean.select("ticket_id").distinct()
+    (checked.table.unionByName(old_checked).write.mode("errorifexists").partitionBy("status")
+     .parquet(f"{out}/checked_lines"))
+    all_clean = clean_view(_read_checked(spark, out, schema))
     items = item_vocabulary_list(menu)
     space = FeatureSpace(tuple(items), tuple(store_vocabulary_list(all_clean)))
     touched_b = bounded_broadcast(touched)
     recomputed = ticket_rows(all_clean.join(touched_b, "ticket_id", "left_semi"), items)
     kept = old_features.join(touched_b, "ticket_id", "left_anti").select(*HEADER_KEY, "counts", "hour")
-    layout_features(kept.unionByName(recomputed), space.stores).write.mode("errorifexists").parquet(f"{out}/ticket_features")
+    (layout_features(kept.unionByName(recomputed), space.stores).write.mode("errorifexists")
+     .parquet(f"{out}/ticket_features"))
     return out
 
 

@@ -18,12 +18,8 @@ def ticket_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_checked_lines(spark: SparkSession, folder: str, output_dir: str | None = None):
-    """Validate the feed and write ``clean_lines`` and ``quarantine`` side by side."""
-    p = prepare(spark, folder)
-    out = job_output(spark, "lines", output_dir)
-    clean = write_table(p.checked.clean, f"{out}/clean_lines")
-    quarantine = write_table(p.checked.quarantine, f"{out}/quarantine")
-    return clean, quarantine
+    """Validate the feed once and write the clean lines and the quarantine side by side."""
+    return prepare(spark, folder).write_checked(job_output(spark, "lines", output_dir))
 
 
 def ticket_lines_clean(spark: SparkSession, folder: str) -> DataFrame:

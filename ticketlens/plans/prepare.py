@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators.cleaning import CheckedLines, check_lines
+from ticketlens.operators.cleaning import CheckedLines, check_lines, clean_view, quarantine_view
 from ticketlens.operators.features import ticket_features
 from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
 from ticketlens.session import persist, scratch_path
@@ -56,6 +56,21 @@ class Prepared:
         """Feature rows, persisted: iterative fits scan them many times."""
         return persist(ticket_features(self.clean, self.space))
 
+    def write_checked(self, out: str) -> tuple[DataFrame, DataFrame]:
+        """Write the checked lines once, partitioned by status, and read both parts back.
+
+        ``<out>/checked_lines/status=clean`` is the clean line table and
+        ``status=quarantine`` the quarantine; one job validates every line
+        once for both.  Later steps of this folder read the written clean
+        lines, so the validation is not recomputed.
+        """
+        path = f"{out}/checked_lines"
+        self.checked.table.write.mode("errorifexists").partitionBy("status").parquet(path)
+        table = self.spark.read.schema(self.checked.table.schema).parquet(path)
+        clean, quarantine = clean_view(table), quarantine_view(table)
+        self.__dict__["clean"] = clean
+        return clean, quarantine
+
 
 def prepare(spark: SparkSession, folder: str) -> Prepared:
     return Prepared(spark, folder)

@@ -10,7 +10,8 @@ update their ticket.
 Each micro-batch (``foreachBatch``) then, keyed by its batch id:
 
 1. validates the new lines against the (static) menu and store registry
-   and writes them to ``clean/batch_id=<b>`` and ``quarantine/batch_id=<b>``;
+   and writes them, clean and quarantined, to ``lines/batch_id=<b>`` in one
+   job (partitioned by ``status``);
 2. recomputes every ticket touched by a new clean line from all its clean
    lines so far (batches up to b) and writes its header rows to
    ``tickets/batch_id=<b>``.
@@ -27,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.operators.cleaning import check_lines
+from ticketlens.operators.cleaning import check_lines, clean_view, quarantine_view
 from ticketlens.operators.features import layout_features, ticket_rows
 from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
@@ -59,12 +60,12 @@ class FeatureStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         checked = check_lines(batch, self.menu, self.sites, deduplicate=False)
-        checked.clean.write.mode("overwrite").parquet(_batch_path(self.state_dir, "clean", batch_id))
-        checked.quarantine.write.mode("overwrite").parquet(_batch_path(self.state_dir, "quarantine", batch_id))
-        new_clean = self.spark.read.parquet(_batch_path(self.state_dir, "clean", batch_id))
+        checked.table.write.mode("overwrite").partitionBy("status").parquet(
+            _batch_path(self.state_dir, "lines", batch_id))
+        new_clean = clean_view(self.spark.read.parquet(_batch_path(self.state_dir, "lines", batch_id)))
         touched = new_clean.select("ticket_id").distinct()
-        history = self.spark.read.parquet(f"{self.state_dir}/clean").where(F.col("batch_id") <= batch_id)
-        lines = history.join(bounded_broadcast(touched), "ticket_id", "left_semi").drop("batch_id")
+        history = clean_view(self.spark.read.parquet(f"{self.state_dir}/lines").where(F.col("batch_id") <= batch_id))
+        lines = history.join(bounded_broadcast(touched), "ticket_id", "left_semi")
         ticket_rows(lines, self.items).write.mode("overwrite").parquet(
             _batch_path(self.state_dir, "tickets", batch_id))
 
@@ -93,10 +94,11 @@ def current_ticket_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_features(spark: SparkSession, state_dir: str, menu: DataFrame) -> DataFrame:
     """The feature table as it stands: ticket rows laid out with the current store vocabulary."""
-    clean = spark.read.parquet(f"{state_dir.rstrip('/')}/clean")
+    clean = clean_view(spark.read.parquet(f"{state_dir.rstrip('/')}/lines"))
     space = FeatureSpace(tuple(item_vocabulary_list(menu)), tuple(store_vocabulary_list(clean)))
     return layout_features(current_ticket_rows(spark, state_dir), space.stores)
 
 
 def current_quarantine(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return read_state(spark, state_dir, "quarantine")
+    lines = read_state(spark, state_dir, "lines")
+    return None if lines is None else quarantine_view(lines)
