@@ -1,10 +1,10 @@
 """Item-name normalisation: Unicode NFC, outer white space removed, lower case.
 
 Spark SQL has no Unicode normal-form function, so NFC runs in a small
-Arrow-batched function.  It only ever sees names containing a non-ASCII
-character: every other row passes it a null, because NFC leaves ASCII
-text unchanged and trimming and lower-casing ASCII stay JVM-side.  The
-Python worker therefore receives an almost entirely null column.
+Arrow-batched function.  NFC leaves ASCII text unchanged, so
+``with_normalised_name`` sends only the rows whose name has a non-ASCII
+character through Python; every other row is trimmed and lower-cased in
+the JVM.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,21 @@ def normalise_name(col: Column | str) -> Column:
     return F.when(ascii_only, jvm_side).otherwise(python_side)
 
 
+def with_normalised_name(df: DataFrame, col: str, out: str) -> DataFrame:
+    """``df`` with ``out`` = normalised ``col``; only non-ASCII names reach Python.
+
+    The frame is split into an ASCII (or null) branch, normalised by JVM
+    expressions, and a non-ASCII branch for the Arrow function; the two are
+    appended.  Both branches read the same input, which Spark computes once
+    when it is a shuffle output.
+    """
+    c = F.col(col)
+    plain = c.isNull() | c.rlike(_ASCII_ONLY)
+    jvm_side = df.where(plain).withColumn(out, F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")))
+    python_side = df.where(~plain).withColumn(out, _nfc_strip_lower(c))
+    return jvm_side.unionByName(python_side)
+
+
 def normalise_python(value: str | None) -> str | None:
     """The same normalisation for driver-side values (vocabulary entries)."""
     return _normalise_text(value)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.text import normalise_name
+from ticketlens.functions.text import normalise_name, with_normalised_name
 from ticketlens.operators.joins import bounded_broadcast
 
 CLEAN_COLUMNS = ["line_id", "ticket_id", "item_name", "item_count", "location",
@@ -74,7 +74,7 @@ def check_lines(lines: DataFrame, menu: DataFrame, sites: DataFrame,
                 deduplicate: bool = True) -> CheckedLines:
     """Split raw lines into clean lines and quarantined lines."""
     base = distinct_lines(lines) if deduplicate else lines
-    base = base.withColumn("norm_name", normalise_name("item_name"))
+    base = with_normalised_name(base, "item_name", "norm_name")
     names = bounded_broadcast(menu_names(menu))
     stores = bounded_broadcast(registry_locations(sites))
     joined = (base

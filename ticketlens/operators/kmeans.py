@@ -123,7 +123,44 @@ def _distance_to(x: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.n
     return acc
 
 
-def _features_matrix(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
+@dataclass(frozen=True)
+class OneHotLayout:
+    """Feature vectors sent to Python as a dense head plus the index of a one-hot tail.
+
+    ``dense`` is an array<double> column with the leading values; ``hot`` an
+    int column with the position of the single 1 in a trailing block of
+    ``block`` zeros and ones (null or negative: no 1).  The full vectors are
+    rebuilt exactly in NumPy, so a pass moves a fraction of the data.
+    """
+
+    dense: str
+    hot: str
+    block: int
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.dense, self.hot]
+
+
+def input_columns(features_col) -> list[str]:
+    return features_col.columns if isinstance(features_col, OneHotLayout) else [features_col]
+
+
+def _features_matrix(batch: pa.RecordBatch, col, width: int) -> np.ndarray:
+    if isinstance(col, OneHotLayout):
+        n = batch.num_rows
+        if n == 0:
+            return np.zeros((0, width))
+        head = width - col.block
+        x = np.zeros((n, width))
+        dense = batch.column(batch.schema.get_field_index(col.dense)).flatten().to_numpy(zero_copy_only=False)
+        if dense.shape[0] != n * head:
+            raise ValueError(f"dense feature parts must all have length {head}")
+        x[:, :head] = dense.reshape(n, head)
+        hot = batch.column(batch.schema.get_field_index(col.hot)).fill_null(-1).to_numpy(zero_copy_only=False)
+        rows = np.nonzero(hot >= 0)[0]
+        x[rows, head + hot[rows].astype(np.int64)] = 1.0
+        return x
     arr = batch.column(batch.schema.get_field_index(col))
     n = batch.num_rows
     if n == 0:
@@ -224,7 +261,7 @@ def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None)
 def lloyd_pass(base: DataFrame, plan: dict, width: int, features_col: str = "features",
                subset_col: str | None = None) -> dict:
     """Run one pass; return fit -> (counts k, sums k x width, sse k, changed k)."""
-    cols = [features_col] + ([subset_col] if subset_col else [])
+    cols = input_columns(features_col) + ([subset_col] if subset_col else [])
     partial = base.select(*cols).mapInArrow(_lloyd_partials(plan, width, features_col, subset_col),
                                             _PARTIAL_SCHEMA)
     totals = partial.groupBy("fit", "cluster", "pos").agg(F.sum("value").alias("value")).collect()
@@ -539,7 +576,7 @@ def _local_kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.ra
     return c
 
 
-def seeded_starts(base: DataFrame, specs: dict, width: int, n_init: int = 10, seed: int = 0, rounds: int = 5,
+def seeded_starts(base: DataFrame, specs: dict, width: int, n_init: int = 10, seed: int = 0, rounds: int = 2,
                   features_col: str = "features", subset_col: str | None = None) -> dict:
     """k-means|| starts for many fits at once.
 
@@ -560,18 +597,19 @@ def seeded_starts(base: DataFrame, specs: dict, width: int, n_init: int = 10, se
     for value in {v for (_, _, _, v) in restarts.values()}:
         rows = base if value is None else base.where(F.col(subset_col) == F.lit(value))
         need = sum(1 for (_, _, _, v) in restarts.values() if v == value)
-        picked = (rows.select(features_col, F.rand(seed).alias("_r")).orderBy("_r").limit(need)
-                  .collect())
-        if not picked:
+        picked = (rows.select(*input_columns(features_col), F.rand(seed).alias("_r")).orderBy("_r").limit(need)
+                  .drop("_r").toArrow())
+        if picked.num_rows == 0:
             raise ValueError("no rows to cluster")
-        firsts[value] = [np.asarray(p[0], dtype=np.float64) for p in picked]
+        batch = picked.combine_chunks().to_batches()[0]
+        firsts[value] = list(_features_matrix(batch, features_col, width))
     cands, used = {}, {}
     for rid, (_, _, _, value) in restarts.items():
         i = used.get(value, 0)
         used[value] = i + 1
         cands[rid] = (value, firsts[value][i % len(firsts[value])][None, :])
     oversample = {rid: 2.0 * k for rid, (_, _, k, _) in restarts.items()}
-    cols = [features_col] + ([subset_col] if subset_col else [])
+    cols = input_columns(features_col) + ([subset_col] if subset_col else [])
     phis: dict = {}
     for rnd in range(rounds + 1):
         round_fn = _seed_round(cands, phis if rnd else {}, oversample, width, features_col,

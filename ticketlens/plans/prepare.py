@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.operators.cleaning import CheckedLines, check_lines, clean_view, quarantine_view
 from ticketlens.operators.features import ticket_features
+from ticketlens.operators.kmeans import OneHotLayout
 from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
 from ticketlens.session import persist, scratch_path
 from ticketlens.sources.tables import (read_menu_items, read_store_sites, read_ticket_lines,
@@ -53,8 +55,21 @@ class Prepared:
 
     @cached_property
     def features(self) -> DataFrame:
-        """Feature rows, persisted: iterative fits scan them many times."""
-        return persist(ticket_features(self.clean, self.space))
+        """Feature rows, persisted: iterative fits scan them many times.
+
+        Besides the feature columns they carry ``dense`` (item counts and
+        hour) and ``hot`` (the store's flag position), the compact form the
+        fitting passes read (see ``layout``).
+        """
+        n_dense = len(self.space.items) + 1
+        rows = ticket_features(self.clean, self.space)
+        return persist(rows.withColumn("dense", F.slice("features", 1, n_dense))
+                       .withColumn("hot", (F.array_position("store_flags", F.lit(1)) - F.lit(1)).cast("int")))
+
+    @property
+    def layout(self) -> OneHotLayout:
+        """How fitting passes read the feature vectors of ``features``."""
+        return OneHotLayout("dense", "hot", len(self.space.stores))
 
     def write_checked(self, out: str) -> tuple[DataFrame, DataFrame]:
         """Write the checked lines once, partitioned by status, and read both parts back.

@@ -32,9 +32,10 @@ LABEL = "predict_cluster_kmeans"
 SCORING_CUTOFF = dt.datetime(2026, 8, 1)
 
 
-def given_start_fit(features: DataFrame, width: int, k: int = 3, max_iter: int = 300) -> km.KMeansResult:
+def given_start_fit(features: DataFrame, width: int, k: int = 3, max_iter: int = 300,
+                    features_col="features") -> km.KMeansResult:
     start = km.first_distinct_rows(features, START_ORDER, k)
-    return km.lloyd(features, {0: km.FitSpec(start)}, width, max_iter)[0]
+    return km.lloyd(features, {0: km.FitSpec(start)}, width, max_iter, features_col)[0]
 
 
 def fit_table(spark: SparkSession, fit: km.KMeansResult) -> DataFrame:
@@ -58,7 +59,7 @@ class Segments:
     def __init__(self, p: Prepared, k: int = 3):
         self.p = p
         self.k = k
-        self.fit = given_start_fit(p.features, p.space.width, k)
+        self.fit = given_start_fit(p.features, p.space.width, k, features_col=p.layout)
 
     @property
     def rows(self) -> DataFrame:
@@ -158,7 +159,7 @@ def kmeans_score_tickets(spark: SparkSession, folder: str, cutoff: dt.datetime =
     """Fit on tickets before ``cutoff``; assign every later ticket to the nearest fixed centre."""
     p = prepare(spark, folder)
     train = p.features.where(F.col("order_timestamp") < wall_clock(cutoff))
-    fit = given_start_fit(train, p.space.width)
+    fit = given_start_fit(train, p.space.width, features_col=p.layout)
     scored = p.features.where(F.col("order_timestamp") >= wall_clock(cutoff))
     return km.assign(scored, fit.centres, label_col="cluster").select(*HEADER_KEY, "cluster", "distance")
 
@@ -196,14 +197,15 @@ def split_given_start_fits(p: Prepared, base: DataFrame, k: int = 3) -> dict:
     for i, name in enumerate(SPLITS):
         rows = base if name == "all" else base.where(F.col("split") == name)
         specs[i] = km.FitSpec(km.first_distinct_rows(rows, START_ORDER, k), None if name == "all" else name)
-    results = km.lloyd(base, specs, p.space.width, subset_col="split")
+    results = km.lloyd(base, specs, p.space.width, features_col=p.layout, subset_col="split")
     return {name: results[i] for i, name in enumerate(SPLITS)}
 
 
 def split_seeded_fits(p: Prepared, base: DataFrame, k: int = 3, n_init: int = 10, seed: int = 0) -> dict:
     """Three independent seeded fits, one per subset, seeded and iterated together."""
     specs = {name: (k, None if name == "all" else name) for name in SPLITS}
-    return km.fit_best_of_many(base, specs, p.space.width, n_init=n_init, seed=seed, subset_col="split")
+    return km.fit_best_of_many(base, specs, p.space.width, n_init=n_init, seed=seed, features_col=p.layout,
+                               subset_col="split")
 
 
 def _split_profiles(p: Prepared, fits: dict, base: DataFrame) -> DataFrame:
@@ -260,7 +262,7 @@ def elbow_given_starts(spark: SparkSession, folder: str, ks=range(1, 10)) -> Dat
     p = prepare(spark, folder)
     ks = list(ks)
     starts = km.first_distinct_rows(p.features, START_ORDER, max(ks))
-    fits = km.lloyd(p.features, {k: km.FitSpec(starts[:k]) for k in ks}, p.space.width)
+    fits = km.lloyd(p.features, {k: km.FitSpec(starts[:k]) for k in ks}, p.space.width, features_col=p.layout)
     closed = km.closed_form_inertia(p.features, p.space.width) if 1 in ks else None
     rows = [(k, closed if k == 1 else fits[k].inertia, fits[k].iterations) for k in ks]
     return spark.createDataFrame(rows, "k int, inertia double, iterations int")
@@ -270,7 +272,7 @@ def seeded_elbow(p: Prepared, ks=range(1, 10), n_init: int = 10, seed: int = 0)
     """(k, inertia) of seeded best-of-``n_init`` fits for every k, all fitted together; k = 1 in closed form."""
     ks = list(ks)
     fits = km.fit_best_of_many(p.features, {k: (k, None) for k in ks if k > 1}, p.space.width,
-                               n_init=n_init, seed=seed)
+                               n_init=n_init, seed=seed, features_col=p.layout)
     return [(k, km.closed_form_inertia(p.features, p.space.width) if k == 1 else fits[k].inertia) for k in ks]
 
 
@@ -283,7 +285,7 @@ def elbow_curve(spark: SparkSession, folder: str, ks=range(1, 10), n_init: int =
 # Seeded segmentation (the original analysis' main job).
 
 def seeded_segments(p: Prepared, k: int = 3, n_init: int = 10, seed: int = 0):
-    fit = km.fit_best_of(p.features, k, p.space.width, n_init=n_init, seed=seed)
+    fit = km.fit_best_of(p.features, k, p.space.width, n_init=n_init, seed=seed, features_col=p.layout)
     return fit, labelled(p.features, fit)
 
 
