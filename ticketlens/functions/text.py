@@ -39,15 +39,6 @@ def _nfc_strip_lower(names: pd.Series) -> pd.Series:
     return names.map(_normalise_text, na_action="ignore")
 
 
-def normalise_name(col: Column | str) -> Column:
-    """NFC, strip, lower-case; null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
-    ascii_only = c.rlike(_ASCII_ONLY)
-    jvm_side = F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", ""))
-    python_side = _nfc_strip_lower(F.when(~ascii_only, c))
-    return F.when(ascii_only, jvm_side).otherwise(python_side)
-
-
 def with_normalised_name(df: DataFrame, col: str, out: str) -> DataFrame:
     """``df`` with ``out`` = normalised ``col``; only non-ASCII names reach Python.
 
