@@ -142,6 +142,6 @@ def layout_features(rows: DataFrame, stores) -> DataFrame:
 
 
 def ticket_features_from_transactions(transactions: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Features from a transactions frame in the reference's shape (no validation)."""
+    """Features from a transactions frame (ticket, item, count, store, time), without validation."""
     cols = transactions.select("ticket_id", "item_name", "item_count", "location", "order_timestamp")
     return ticket_features(cols, space)
