@@ -71,3 +71,11 @@ def test_wait_trace_has_one_row_per_iteration(spark, odd):
     gammas = wait_jobs.em_responsibility_trace(spark, odd)
     assert gammas.count() == fit["n"] * fit["iterations"]
     assert gammas.where((F.col("gamma") < 0) | (F.col("gamma") > 1) | F.isnan("gamma")).count() == 0
+
+
+def test_segment_wait_profile_counts_every_matched_row(spark, small):
+    prof = segment_jobs.segment_wait_profile(spark, small).collect()
+    labelled = segment_jobs.kmeans_given_start_labels(spark, small)
+    waits = wait_jobs.wait_sample(spark, small).select("ticket_id")
+    assert sum(r["rows"] for r in prof) == labelled.join(waits, "ticket_id").count()
+    assert all(r["p25"] <= r["p50"] <= r["p75"] for r in prof)

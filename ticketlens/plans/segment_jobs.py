@@ -330,3 +330,28 @@ FROM f JOIN r USING (ticket_id)
 
 
 TRAIN_TEST_SPLIT_SQL = _split_sql()
+
+
+# ---------------------------------------------------------------------------
+# Segments against kitchen service times.
+
+def segment_wait_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Wait times per fixed-start k = 3 segment: do larger orders wait longer?
+
+    Feature rows join the distinct service records with a usable wait on
+    ``ticket_id`` (a shuffle join: both sides grow with the data).  Per
+    segment: feature rows with a wait, mean wait and approximate quartiles
+    (mergeable sketches, rank error at most 1/10,000 of the group).
+    """
+    from ticketlens.operators.approx import QUANTILE_ACCURACY
+    from ticketlens.plans.wait_jobs import wait_sample
+
+    rows = Segments(prepare(spark, folder)).rows.select("ticket_id", LABEL)
+    waits = wait_sample(spark, folder).select("ticket_id", "x")
+    joined = rows.join(waits, "ticket_id")
+    q = F.percentile_approx("x", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    return (joined.groupBy(F.col(LABEL).alias("cluster"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("x").alias("mean_wait"), q.alias("_q"))
+            .select("cluster", "rows", "mean_wait", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+                    F.col("_q")[2].alias("p75"))
+            .orderBy("cluster"))
