@@ -17,9 +17,10 @@ test / all subsets of a split, the restarts of a seeded fit) advance
 together: every pass serves all fits still running, so a sweep costs the
 scans of its slowest fit rather than the sum over fits.
 
-Distances are sums of squared differences added in feature order, both
-here and in the JVM-side labelling expression, so labels agree bit for
-bit; ties go to the lowest cluster index.
+The JVM-side labelling adds squared differences in feature order.  The
+passes rank centres with one matrix product, then re-score near-ties (and
+each row's own distance) with that same ordered sum, so both sides give
+the same labels; ties go to the lowest cluster index.
 """
 
 from __future__ import annotations
