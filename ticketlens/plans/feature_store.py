@@ -22,7 +22,6 @@ line and yields the same table, so a rerun is harmless.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketlens.operators.cleaning import check_lines, clean_view, distinct_lines
 from ticketlens.operators.features import HEADER_KEY, layout_features, ticket_features, ticket_rows
