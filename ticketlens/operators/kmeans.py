@@ -210,11 +210,8 @@ def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None)
             x_all = _features_matrix(batch, features_col, width)
             if x_all.shape[0] == 0:
                 continue
-            subset = None
-            if subset_col is not None:
-                subset = np.asarray(batch.column(batch.schema.get_field_index(subset_col)).to_pylist(), dtype=object)
             for value, (c_all, offsets, prev_blocks, dist_blocks) in stacked.items():
-                x = x_all if value is None else x_all[subset == value]
+                x = x_all if value is None else x_all[_subset_mask(batch, subset_col, value)]
                 if x.shape[0] == 0:
                     continue
                 d_all = _fast_distances(x, c_all)
@@ -456,10 +453,12 @@ def closed_form_inertia(base: DataFrame, width: int, features_col: str = "featur
 # ---------------------------------------------------------------------------
 # Seeded fits: k-means|| seeding (Bahmani et al., 2012), many restarts at once.
 
-def _subset_mask(batch: pa.RecordBatch, subset_col, n: int):
-    if subset_col is None:
-        return None
-    return np.asarray(batch.column(batch.schema.get_field_index(subset_col)).to_pylist(), dtype=object)
+def _subset_mask(batch: pa.RecordBatch, subset_col, value) -> np.ndarray:
+    """Rows of the batch whose subset column equals ``value`` (Arrow compute, no Python objects)."""
+    import pyarrow.compute as pc
+
+    col = batch.column(batch.schema.get_field_index(subset_col))
+    return pc.fill_null(pc.equal(col, pa.scalar(value, col.type)), False).to_numpy(zero_copy_only=False)
 
 
 def _stack_by_subset(cands):
@@ -493,11 +492,10 @@ def _seed_round(cands, phis, oversample, width: int, features_col: str, subset_c
             x_all = _features_matrix(batch, features_col, width)
             if x_all.shape[0] == 0:
                 continue
-            subset = _subset_mask(batch, subset_col, x_all.shape[0])
             rng = np.random.default_rng([seed, b_index, x_all.shape[0],
                                          int(abs(x_all[:, 0].sum()) * 1000) % (2 ** 31)])
             for value, (c_all, spans) in stacked.items():
-                x = x_all if value is None else x_all[subset == value]
+                x = x_all if value is None else x_all[_subset_mask(batch, subset_col, value)]
                 if x.shape[0] == 0:
                     continue
                 d_all = _fast_distances(x, c_all)
@@ -529,9 +527,8 @@ def _candidate_weights(cands, width: int, features_col: str, subset_col):
             x_all = _features_matrix(batch, features_col, width)
             if x_all.shape[0] == 0:
                 continue
-            subset = _subset_mask(batch, subset_col, x_all.shape[0])
             for value, (c_all, spans) in stacked.items():
-                x = x_all if value is None else x_all[subset == value]
+                x = x_all if value is None else x_all[_subset_mask(batch, subset_col, value)]
                 if x.shape[0] == 0:
                     continue
                 d_all = _fast_distances(x, c_all)
