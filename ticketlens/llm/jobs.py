@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.balanced_shards import assign_shards
 from ticketlens.llm.packing import byte_tokenizer, pack_documents
+from ticketlens.llm.quality_model import score_quality
 from ticketlens.llm.quality_rules import apply_quality_rules
+from ticketlens.llm.repeated_passages import remove_repeats
 from ticketlens.llm.source_mix import mix_sources, words_taken
 from ticketlens.llm.storage import shared_folder
 from ticketlens.llm.vector_search import top_k
@@ -68,3 +70,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             .select("page_id", F.coalesce("stored_bytes", "own_bytes").alias("payload_bytes"),
                     F.when(F.col("record_type") == "revisit", F.col("header_digest"))
                     .otherwise(F.col("own_digest")).alias("payload_digest"), "record_type", "refers_to"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").filter(~held_out)
+    scores = score_quality(table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that another document keeps."""
+    return remove_repeats(table(spark, folder, "documents"))
