@@ -12,6 +12,7 @@ from ticketlens.llm.packing import byte_tokenizer, pack_documents
 from ticketlens.llm.quality_model import score_quality
 from ticketlens.llm.quality_rules import apply_quality_rules
 from ticketlens.llm.repeated_passages import remove_repeats
+from ticketlens.llm.similar_documents import group_similar
 from ticketlens.llm.source_mix import mix_sources, words_taken
 from ticketlens.llm.storage import shared_folder
 from ticketlens.llm.vector_search import top_k
@@ -84,3 +85,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that another document keeps."""
     return remove_repeats(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return group_similar(table(spark, folder, "documents"))
