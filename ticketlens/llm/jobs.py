@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm.balanced_shards import assign_shards
+from ticketlens.llm.masked_scores import score_documents
 from ticketlens.llm.packing import byte_tokenizer, pack_documents
 from ticketlens.llm.quality_model import score_quality
 from ticketlens.llm.quality_rules import apply_quality_rules
@@ -90,3 +91,8 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return group_similar(table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document's words can be predicted from their neighbours."""
+    return score_documents(table(spark, folder, "documents"))

@@ -113,16 +113,21 @@ def _cutter(min_words: int):
                         at = end
                     kept.append(words.data[at:words.offsets[d + 1]])
                     texts[words.first + d] = np.concatenate(kept).tobytes().decode()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed)],
-                                             ["key", "text", "removed_words"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed),
+                                              batch.column(3)], ["key", "text", "removed_words", "carried"])
 
     return cut
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                   min_words: int = MIN_WORDS) -> DataFrame:
-    """key, text without the repeats, and removed_words, for every document."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("body"), F.xxhash64(key, text).alias("row"))
+                   min_words: int = MIN_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """key, text without the repeats, and removed_words, for every document.
+
+    The columns named in ``carry`` come along unchanged, as fields of the struct ``carried``.
+    """
+    carried = F.struct(*carry) if carry else F.lit(None).cast("int")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("body"), F.xxhash64(key, text).alias("row"),
+                       carried.alias("carried"))
     found = rows.select("row", "body").mapInArrow(_digests, "digest long, row long, number int")
     # min and max differ where more than one document has the chunk; the smallest keeps it.
     shared = (found.groupBy("digest").agg(F.min("row").alias("keeper"), F.max("row").alias("last"))
@@ -130,6 +135,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lost = (found.join(shared, "digest").filter("row != keeper").groupBy(F.col("row").alias("lost_row"))
             .agg(F.collect_set("number").alias("numbers")))
     kind = docs.schema[key].dataType.simpleString()
-    return (rows.join(lost, F.col("row") == F.col("lost_row"), "left").select("key", "body", "numbers")
-            .mapInArrow(_cutter(min_words), f"key {kind}, text string, removed_words long")
-            .withColumnsRenamed({"key": key, "text": text}))
+    out = (rows.join(lost, F.col("row") == F.col("lost_row"), "left").select("key", "body", "numbers", "carried")
+           .mapInArrow(_cutter(min_words), f"key {kind}, text string, removed_words long, "
+                                           f"carried {rows.schema['carried'].dataType.simpleString()}")
+           .withColumnsRenamed({"key": key, "text": text}))
+    return out if carry else out.drop("carried")
