@@ -36,6 +36,7 @@ REACH = (-2, -1, 1, 2)
 WIDTH, HIDDEN = 12, 32
 ROUNDS, STRIDE = 2, 16
 BATCH = 4096
+STEP_BATCH = 512
 RATE = 0.05
 SHAPES = ((EDGE + 1, WIDTH), (WIDTH * len(REACH) + 1, HIDDEN), (HIDDEN + 1, 2 * DIGIT), (DIGIT, DIGIT))
 _PIECES = 16
@@ -136,9 +137,9 @@ def _trainer(coder, weights, turn: int):
             if sum(len(c) for _, c in waiting) < max(least, 1):
                 return
             around, codes = (np.concatenate(part) for part in zip(*waiting))
-            stop = len(codes) if least == 1 else len(codes) - len(codes) % BATCH
-            for at in range(0, stop, BATCH):
-                train_step(own, squares, around[at:at + BATCH], codes[at:at + BATCH])
+            stop = len(codes) if least == 1 else len(codes) - len(codes) % STEP_BATCH
+            for at in range(0, stop, STEP_BATCH):
+                train_step(own, squares, around[at:at + STEP_BATCH], codes[at:at + STEP_BATCH])
             seen, waiting = seen + stop, [(around[stop:], codes[stop:])]
 
         for batch in batches:

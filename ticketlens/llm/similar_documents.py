@@ -36,12 +36,12 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.byte_words import hash_runs, mix, word_blocks
 from ticketlens.llm.components import component_roots
-from ticketlens.llm.storage import stored
+from ticketlens.llm.storage import lasting, stored, temporary_tables
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 SLOT_BITS = 20
-FREQUENT = 64
+FREQUENT = 16
 _PIECES = 256
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
@@ -90,7 +90,7 @@ def frequent_slots(bodies: DataFrame) -> np.ndarray:
             .orderBy("piece").collect())  # always 8 MB
     counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows]) if rows else np.zeros(1 << SLOT_BITS)
     usual = np.median(counts)
-    return counts > usual + 6 * np.sqrt(usual) + FREQUENT
+    return counts > usual + 5 * np.sqrt(usual) + FREQUENT
 
 
 def index_entries(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -219,6 +219,11 @@ def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_shingles and component_id, the least key of the group, for every document."""
+    with temporary_tables(docs.sparkSession):
+        return lasting(_grouped(docs, key, text), "groups")
+
+
+def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("body"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(rows.select("body")))
@@ -228,7 +233,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         F.min("n_shingles").alias("n"), F.min("bits").alias("bits"), F.min("key").alias("speaker")), "sketches")
     members = stored(described.select(F.explode("entries").alias("entry"), "name")
                      .repartitionByRange("entry", "name").sortWithinPartitions("entry", "name")
-                     .mapInArrow(_shared_entries, "entry long, name long").distinct(), "members")
+                     .mapInArrow(_shared_entries, "entry long, name long"), "members")
     known: list[DataFrame] = []
 
     def shingles_of(pairs: DataFrame) -> DataFrame:
