@@ -35,10 +35,15 @@ def log_sum_exp(a: Column, b: Column) -> Column:
     return F.greatest(a, b) + F.log1p(F.exp(-F.abs(a - b)))
 
 
+def _log_weight(w: Column) -> Column:
+    """ln(w), minus infinity for a component without weight (Spark's log gives null there)."""
+    return F.when(w > 0, F.log(w)).otherwise(F.lit(float("-inf")))
+
+
 def component_logs(x: Column, u0, u1, std0, std1, alpha) -> tuple[Column, Column]:
     """(ln((1 - alpha) f0(x)), ln(alpha f1(x))); alpha is component 1's weight."""
-    l0 = F.log(F.lit(1.0) - _c(alpha)) + normal_log_density(x, u0, std0)
-    l1 = F.log(_c(alpha)) + normal_log_density(x, u1, std1)
+    l0 = _log_weight(F.lit(1.0) - _c(alpha)) + normal_log_density(x, u0, std0)
+    l1 = _log_weight(_c(alpha)) + normal_log_density(x, u1, std1)
     return l0, l1
 
 

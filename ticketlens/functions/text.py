@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ASCII_ONLY = r"^[\x00-\x7F]*$"
+# "\z" is the very end; "$" would also match before a last line terminator such as U+2028.
+_ASCII_ONLY = r"^[\x00-\x7F]*\z"
 # Outer white space as Python's str.strip() sees it, restricted to ASCII:
 # the tab to carriage-return controls, the four separators 0x1C to 0x1F and space.
 _ASCII_SPACE = "[\\x09-\\x0D\\x1C-\\x1F ]"
@@ -49,7 +50,7 @@ def with_normalised_name(df: DataFrame, col: str, out: str) -> DataFrame:
     """
     c = F.col(col)
     plain = c.isNull() | c.rlike(_ASCII_ONLY)
-    jvm_side = df.where(plain).withColumn(out, F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")))
+    jvm_side = df.where(plain).withColumn(out, F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\\z", "")))
     python_side = df.where(~plain).withColumn(out, _nfc_strip_lower(c))
     return jvm_side.unionByName(python_side)
 

@@ -150,8 +150,10 @@ def multi_header_tickets(clean: DataFrame) -> DataFrame:
 def late_lines(lines: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Lines that reached the feed more than ``threshold_seconds`` after their order time,
     counted per store and order date (a null store is its own group)."""
-    # Wall-clock difference of the two timestamp_ntz values: no session time zone enters it.
-    delay = F.expr("timestampdiff(MICROSECOND, order_timestamp, ingested_at)")
+    # Subtracting two timestamp_ntz values compares wall clocks; timestampdiff would convert them
+    # with the session's time zone first.
+    delay = F.expr("CAST(CAST(CAST(ingested_at - order_timestamp AS INTERVAL SECOND) AS DECIMAL(18, 6)) * 1000000 "
+                   "AS BIGINT)")
     return (distinct_lines(lines)
             .where(F.col("order_timestamp").isNotNull())
             .withColumn("delay_us", delay)

@@ -341,23 +341,15 @@ def lloyd(base: DataFrame, fits: dict, width: int, max_iter: int = 300,
 def first_distinct_rows(base: DataFrame, order_cols, count: int, features_col: str = "features") -> np.ndarray:
     """The first ``count`` pairwise distinct feature vectors in ``order_cols`` order.
 
-    Reads a growing ordered prefix (a distributed top-n) until enough
-    distinct vectors are found, so only a few rows reach the driver.
+    Every vector is represented by its first row, so only ``count`` rows
+    reach the driver, however many rows are equal.
     """
-    n = max(8 * count, 64)
-    while True:
-        rows = base.orderBy(*order_cols).select(features_col).limit(n).collect()
-        chosen, seen = [], set()
-        for r in rows:
-            key = tuple(r[0])
-            if key not in seen:
-                seen.add(key)
-                chosen.append(r[0])
-                if len(chosen) == count:
-                    return np.asarray(chosen, dtype=np.float64)
-        if len(rows) < n:
-            raise ValueError(f"only {len(chosen)} distinct feature vectors; cannot start {count} clusters")
-        n *= 4
+    firsts = (base.groupBy(F.col(features_col).alias("vector"))
+              .agg(F.min(F.struct(*order_cols)).alias("first")))
+    rows = firsts.orderBy("first").select("vector").limit(count).collect()
+    if len(rows) < count:
+        raise ValueError(f"only {len(rows)} distinct feature vectors; cannot start {count} clusters")
+    return np.asarray([r[0] for r in rows], dtype=np.float64)
 
 
 # ---------------------------------------------------------------------------

@@ -52,9 +52,6 @@ class FeatureSpace:
     def width(self) -> int:
         return len(self.items) + 1 + len(self.stores)
 
-    def with_stores(self, stores) -> "FeatureSpace":
-        return FeatureSpace(self.items, tuple(sorted(set(stores))))
-
 
 def item_vocabulary_list(menu: DataFrame, max_size: int = MAX_VOCABULARY) -> list[str]:
     return _collect_sorted(menu_names(menu), "menu_name", max_size)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ticketlens.operators import cleaning
 from ticketlens.operators.approx import approx_daily_tickets
 from ticketlens.operators.joins import bounded_broadcast
-from ticketlens.operators.vocabulary import item_vocabulary_frame, store_vocabulary_frame
+from ticketlens.operators.vocabulary import item_vocabulary_frame, item_vocabulary_list, store_vocabulary_frame
 from ticketlens.plans.prepare import job_output, prepare
+from ticketlens.sources.tables import read_menu_items
 
 
 def ticket_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +51,7 @@ def late_lines_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    p = prepare(spark, folder)
-    return item_vocabulary_frame(spark, p.space.items)
+    return item_vocabulary_frame(spark, item_vocabulary_list(read_menu_items(spark, folder)))
 
 
 def store_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

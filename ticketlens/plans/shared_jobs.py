@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.operators.features import ticket_features
 from ticketlens.operators.profiles import group_profile
@@ -21,7 +22,9 @@ def shared_segment_profile(spark: SparkSession, folder: str, k: int = 3) -> Data
     tx = persist(transactions_view(spark, folder))
     space = FeatureSpace(tuple(distinct_vocabulary_list(tx, "item_name")),
                          tuple(distinct_vocabulary_list(tx, "location")))
-    features = persist(ticket_features(tx, space))
+    # A header without an order time or a store has no place in the feature space.
+    rows = ticket_features(tx, space)
+    features = persist(rows.where(F.forall("features", lambda x: x.isNotNull()) & F.col("location").isNotNull()))
     fit = given_start_fit(features, space.width, k)
     return group_profile(labelled(features, fit), LABEL, space, group_alias="cluster")
 

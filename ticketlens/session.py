@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -37,10 +36,8 @@ def build_session(app_name: str = "ticketlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    ``spark.checkpoint.dir`` is read from the session.  Only when it is
-    unset (a bare local session) is a folder under the system temporary
-    directory chosen, so tests can run; on a cluster the setting is
-    expected to point at shared storage.
+    ``spark.checkpoint.dir`` is read from the session.  Where it is unset,
+    a folder in the session's warehouse is used, which all machines share too.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -49,9 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir() or conf_dir
-    local = os.path.join(os.environ.get("TMPDIR", "/tmp"), "ticketlens-checkpoints")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ticketlens-checkpoints"
+    spark.sparkContext.setCheckpointDir(shared)
+    return spark.sparkContext.getCheckpointDir() or shared
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -71,12 +68,3 @@ def persist(df: DataFrame) -> DataFrame:
     executor costs time, not correctness.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Used where a plan would otherwise grow with every iteration.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.operators.cleaning import check_lines, clean_view, quarantine_view
+from ticketlens.operators.cleaning import check_lines, clean_view
 from ticketlens.operators.features import layout_features, ticket_rows
 from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
@@ -39,13 +39,11 @@ def _batch_path(state_dir: str, table: str, batch_id: int) -> str:
     return f"{state_dir}/{table}/batch_id={batch_id}"
 
 
-def read_state(spark: SparkSession, state_dir: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/{table}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+# Checked lines as each batch writes them. Declaring the columns lets a batch without
+# any new line, such as one of redelivered lines only, be read back as well.
+LINES_STATE = ("line_id long, ticket_id long, item_name string, raw_item_name string, item_count long, "
+               "location string, order_timestamp timestamp_ntz, lat double, long double, "
+               "ingested_at timestamp_ntz, reason string, status string")
 
 
 class FeatureStream:
@@ -62,9 +60,10 @@ class FeatureStream:
         checked = check_lines(batch, self.menu, self.sites, deduplicate=False)
         checked.table.write.mode("overwrite").partitionBy("status").parquet(
             _batch_path(self.state_dir, "lines", batch_id))
-        new_clean = clean_view(self.spark.read.parquet(_batch_path(self.state_dir, "lines", batch_id)))
+        new_clean = clean_view(self.spark.read.schema(LINES_STATE).parquet(_batch_path(self.state_dir, "lines", batch_id)))
         touched = new_clean.select("ticket_id").distinct()
-        history = clean_view(self.spark.read.parquet(f"{self.state_dir}/lines").where(F.col("batch_id") <= batch_id))
+        history = clean_view(self.spark.read.schema(f"{LINES_STATE}, batch_id int")
+                             .parquet(f"{self.state_dir}/lines").where(F.col("batch_id") <= batch_id))
         lines = history.join(bounded_broadcast(touched), "ticket_id", "left_semi")
         ticket_rows(lines, self.items).write.mode("overwrite").parquet(
             _batch_path(self.state_dir, "tickets", batch_id))
@@ -94,11 +93,6 @@ def current_ticket_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_features(spark: SparkSession, state_dir: str, menu: DataFrame) -> DataFrame:
     """The feature table as it stands: ticket rows laid out with the current store vocabulary."""
-    clean = clean_view(spark.read.parquet(f"{state_dir.rstrip('/')}/lines"))
+    clean = clean_view(spark.read.schema(LINES_STATE).parquet(f"{state_dir.rstrip('/')}/lines"))
     space = FeatureSpace(tuple(item_vocabulary_list(menu)), tuple(store_vocabulary_list(clean)))
     return layout_features(current_ticket_rows(spark, state_dir), space.stores)
-
-
-def current_quarantine(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    lines = read_state(spark, state_dir, "lines")
-    return None if lines is None else quarantine_view(lines)
