@@ -185,13 +185,12 @@ def _close_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The named sets as six bytes a shingle. Rows that share a key may differ in text; only the named set counts."""
+    """The name of each text's set and the set itself, as six bytes a shingle."""
     for batch in batches:
-        names, sets = batch.column(0).to_pylist(), []
-        for row, own in shingle_sets(batch.column(1)):
-            if set_name(own) == names[row]:
-                sets.append((names[row], own.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()))
-        names, shingles = zip(*sets) if sets else ((), ())
+        names, shingles = [], []
+        for _, own in shingle_sets(batch.column(0)):
+            names.append(set_name(own))
+            shingles.append(own.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(shingles, pa.binary())],
                                          ["name", "shingles"])
 
@@ -241,8 +240,8 @@ def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
         names = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
         for sets in known:
             names = names.join(sets.select("name"), "name", "left_anti")
-        speakers = stored(sketches.join(names, "name").select("name", "speaker"), "speakers")
-        known.append(stored(rows.join(speakers, F.col("key") == F.col("speaker")).select("name", "body")
+        speakers = stored(sketches.join(names, "name").select("speaker").distinct(), "speakers")
+        known.append(stored(rows.join(speakers, F.col("key") == F.col("speaker"), "left_semi").select("body")
                             .mapInArrow(_packed_sets, "name long, shingles binary"), "shingles"))
         return reduce(DataFrame.unionByName, known)
 
