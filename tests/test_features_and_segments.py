@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from helpers import SIX_TICKETS, line_rows, lines_frame, menu_frame, sites_frame
 from ticketlens.operators import kmeans as km
 from ticketlens.operators.cleaning import check_lines, repeated_ticket_items
-from ticketlens.operators.features import decode_store, ticket_features
+from ticketlens.operators.features import decode_store, pivot_items, ticket_features
 from ticketlens.operators.profiles import group_modes, group_profile
+from ticketlens.operators.segmentation import segment
 from ticketlens.operators.split import train_test_split
 from ticketlens.operators.vocabulary import FeatureSpace
 
@@ -166,3 +167,36 @@ def test_seeded_fit_is_a_renumbered_fixed_point(spark):
     for j in range(3):
         np.testing.assert_allclose(x[labels == j].mean(axis=0), fit.centres[j], rtol=1e-9)
     assert sorted(np.bincount(labels).tolist()) == [80, 80, 80]
+
+
+def test_profile_of_three_thousand_stores(spark):
+    stores = sorted(str(i) for i in range(3000))
+    lines = line_rows([(i, "burger", 1 + i % 3, s, f"2024-01-01 {10 + i % 2}:00:00") for i, s in enumerate(stores)])
+    features = ticket_features(lines_frame(spark, lines), FeatureSpace(("burger",), tuple(stores)))
+    profile = {r["hour"]: r for r in group_profile(features, "hour", FeatureSpace(("burger",), tuple(stores))).collect()}
+    for hour in (10, 11):
+        assert profile[hour]["store_tickets"] == [int(10 + i % 2 == hour) for i in range(3000)]
+        assert profile[hour]["item_means"] == [2.0]
+    some = features.where("ticket_id < 40")
+    x = np.array([r["features"] for r in some.orderBy("ticket_id").collect()])
+    got = km.assign(some, x[:3]).orderBy("ticket_id").collect()
+    distances = np.sqrt(((x[:, None] - x[None, :3]) ** 2).sum(axis=2))
+    assert [r["predict_cluster_kmeans"] for r in got] == distances.argmin(axis=1).tolist()
+    assert [r["distance"] for r in got] == pytest.approx(distances.min(axis=1).tolist())
+
+
+def test_segments_on_chosen_features(spark):
+    rows = [(i, float(i % 2 * 10), i, None if i == 3 else 1.0) for i in range(20)]
+    frame = spark.createDataFrame(rows, "id long, size double, noise long, weight double")
+    found = segment(frame, ["size"], 2, {"size": "mean", "noise": "max", "weight": "sum"}, n_init=2)
+    assert [tuple(r) for r in found.profile.collect()] == [(0, 10, 0.0, 18, 10.0), (1, 10, 10.0, 19, 9.0)]
+    assert found.rows.columns == ["id", "size", "noise", "weight", "cluster", "distance"]
+    with pytest.raises(ValueError, match="unknown rules"):
+        segment(frame, ["size"], 2, {"size": "average"})
+
+
+def test_strict_pivot_refuses_repeated_items(spark):
+    once = lines_frame(spark, line_rows([(1, "burger", 1, "1", None), (1, "fries", 2, "1", None)]))
+    assert [r["counts"] for r in pivot_items(once, ["burger", "fries"], strict=True).collect()] == [[1, 2]]
+    with pytest.raises(Exception, match="repeated on ticket 1"):
+        pivot_items(once.unionByName(once), ["burger", "fries"], strict=True).collect()

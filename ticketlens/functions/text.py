@@ -2,9 +2,8 @@
 
 Spark SQL has no Unicode normal-form function, so NFC runs in a small
 Arrow-batched function.  NFC leaves ASCII text unchanged, so
-``with_normalised_name`` sends only the rows whose name has a non-ASCII
-character through Python; every other row is trimmed and lower-cased in
-the JVM.
+``with_normalised_name`` sends only names with a non-ASCII character to
+Python; every other one is trimmed and lower-cased in the JVM.
 """
 
 from __future__ import annotations
@@ -41,18 +40,15 @@ def _nfc_strip_lower(names: pd.Series) -> pd.Series:
 
 
 def with_normalised_name(df: DataFrame, col: str, out: str) -> DataFrame:
-    """``df`` with ``out`` = normalised ``col``; only non-ASCII names reach Python.
+    """``df`` with ``out`` = normalised ``col``.
 
-    The frame is split into an ASCII (or null) branch, normalised by JVM
-    expressions, and a non-ASCII branch for the Arrow function; the two are
-    appended.  Both branches read the same input, which Spark computes once
-    when it is a shuffle output.
+    The Arrow function receives null for every ASCII name, which JVM
+    expressions normalise, so the input is read once and little text moves.
     """
     c = F.col(col)
     plain = c.isNull() | c.rlike(_ASCII_ONLY)
-    jvm_side = df.where(plain).withColumn(out, F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\\z", "")))
-    python_side = df.where(~plain).withColumn(out, _nfc_strip_lower(c))
-    return jvm_side.unionByName(python_side)
+    trimmed = F.lower(F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\\z", ""))
+    return df.withColumn(out, F.when(plain, trimmed).otherwise(_nfc_strip_lower(F.when(~plain, c))))
 
 
 def normalise_python(value: str | None) -> str | None:

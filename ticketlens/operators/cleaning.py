@@ -59,22 +59,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*[c for c in lines.columns if c != "note"]).distinct()
 
 
-# The menu is a dimension table; more distinct names than this is refused.
-MAX_MENU_NAMES = 100_000
-
-
 def menu_names(menu: DataFrame) -> DataFrame:
     """Distinct normalised menu names, column ``menu_name``.
 
-    The menu's distinct raw names are collected (refused beyond
-    ``MAX_MENU_NAMES``) and normalised with the same rules as the lines, so
-    no Python worker is started for the menu.
+    Every item is a position of the feature vectors, so the distinct names are
+    collected and normalised with the same rules as the lines; no Python
+    worker is started for the menu.
     """
-    raw = [r[0] for r in menu.select("item_name").where(F.col("item_name").isNotNull()).distinct()
-           .limit(MAX_MENU_NAMES + 1).collect()]
-    if len(raw) > MAX_MENU_NAMES:
-        raise ValueError(f"more than {MAX_MENU_NAMES} distinct menu names")
-    names = sorted({normalise_python(n) for n in raw})
+    raw = menu.select("item_name").where(F.col("item_name").isNotNull()).distinct().collect()
+    names = sorted({normalise_python(r[0]) for r in raw})
     return menu.sparkSession.createDataFrame([(n,) for n in names], "menu_name string")
 
 

@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from ticketlens.operators.vocabulary import FeatureSpace
 
 HEADER_KEY = ["ticket_id", "location", "order_timestamp"]
-# Beyond this many stores the flags are built from a joined position instead
-# of one comparison per store.
-_INLINE_FLAG_LIMIT = 2000
 
 
 def _item_sums(items) -> list[Column]:
@@ -37,11 +34,20 @@ def _item_sums(items) -> list[Column]:
             for i, name in enumerate(items)]
 
 
-def pivot_items(clean: DataFrame, items) -> DataFrame:
-    """One row per ticket: summed counts per item in vocabulary order, and its line count."""
-    agg = clean.groupBy("ticket_id").agg(*_item_sums(items), F.count(F.lit(1)).alias("lines"))
-    return agg.select("ticket_id", F.array(*[F.col(f"_i{i}") for i in range(len(items))]).alias("counts"),
-                      "lines")
+def pivot_items(clean: DataFrame, items, strict: bool = False) -> DataFrame:
+    """One row per ticket: summed counts per item in vocabulary order, and its line count.
+
+    With ``strict`` the job fails on a ticket that has an item on two lines,
+    instead of adding them up.
+    """
+    counts = F.array(*[F.col(f"_i{i}") for i in range(len(items))])
+    aggs = [*_item_sums(items), F.count(F.lit(1)).alias("lines")]
+    if strict:
+        aggs.append(F.greatest(F.lit(0), F.lit(0), *[F.count_if(F.col("item_name") == F.lit(name)) for name in items])
+                    .alias("_most"))
+        repeated = F.raise_error(F.concat(F.lit("an item is repeated on ticket "), F.col("ticket_id").cast("string")))
+        counts = F.when(F.col("_most") > 1, repeated).otherwise(counts)
+    return clean.groupBy("ticket_id").agg(*aggs).select("ticket_id", counts.alias("counts"), "lines")
 
 
 def ticket_headers(clean: DataFrame) -> DataFrame:
@@ -69,18 +75,13 @@ def hour_of_day(ts: Column | str) -> Column:
     return F.hour(c).cast("int")
 
 
-def store_flag_columns(location: Column, stores) -> list[Column]:
-    return [(location == F.lit(code)).cast("int") for code in stores]
-
-
 def store_flags(location: Column | str, stores) -> Column:
-    """Array of 0/1 ints, one per store code, 1 at ``location``."""
+    """Array of 0/1 ints, one per store code, 1 at ``location``; null flags for a null location."""
     loc = F.col(location) if isinstance(location, str) else location
-    if len(stores) <= _INLINE_FLAG_LIMIT:
-        return F.array(*store_flag_columns(loc, stores)) if stores else F.array().cast("array<int>")
-    codes = F.array(*[F.lit(c) for c in stores])
-    pos = F.array_position(codes, loc)
-    return F.transform(F.sequence(F.lit(1), F.lit(len(stores))), lambda i: (i == pos).cast("int"))
+    if not stores:
+        return F.array().cast("array<int>")
+    position = F.array_position(F.array(*[F.lit(c) for c in stores]), loc)
+    return F.transform(F.sequence(F.lit(1), F.lit(len(stores))), lambda i: (i == position).cast("int"))
 
 
 def decode_store(flags: Column | str, stores) -> Column:
@@ -103,26 +104,7 @@ def ticket_features(clean: DataFrame, space: FeatureSpace) -> DataFrame:
     hour int, store_flags array<int>, features array<double> (counts, hour,
     flags; unscaled).
     """
-    n_items = len(space.items)
-    wide = header_item_counts(clean, space.items)
-    hour = hour_of_day("order_timestamp")
-    loc = F.col("location")
-    if len(space.stores) <= _INLINE_FLAG_LIMIT:
-        flag_cols = store_flag_columns(loc, space.stores)
-        flags = F.array(*flag_cols) if flag_cols else F.array().cast("array<int>")
-        feature_parts = ([F.col(f"_i{i}").cast("double") for i in range(n_items)]
-                         + [hour.cast("double")] + [c.cast("double") for c in flag_cols])
-        features = F.array(*feature_parts)
-    else:
-        flags = store_flags(loc, space.stores)
-        features = F.concat(F.array(*[F.col(f"_i{i}").cast("double") for i in range(n_items)]),
-                            F.array(hour.cast("double")),
-                            F.transform(flags, lambda x: x.cast("double")))
-    return wide.select(*HEADER_KEY,
-                       F.array(*[F.col(f"_i{i}") for i in range(n_items)]).alias("counts"),
-                       hour.alias("hour"),
-                       flags.alias("store_flags"),
-                       features.alias("features"))
+    return layout_features(ticket_rows(clean, space.items), space.stores)
 
 
 def ticket_rows(clean: DataFrame, items) -> DataFrame:
@@ -139,9 +121,3 @@ def layout_features(rows: DataFrame, stores) -> DataFrame:
         "features", F.concat(F.transform("counts", lambda v: v.cast("double")),
                              F.array(F.col("hour").cast("double")),
                              F.transform("store_flags", lambda v: v.cast("double"))))
-
-
-def ticket_features_from_transactions(transactions: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Features from a transactions frame (ticket, item, count, store, time), without validation."""
-    cols = transactions.select("ticket_id", "item_name", "item_count", "location", "order_timestamp")
-    return ticket_features(cols, space)

@@ -1,9 +1,8 @@
 """Segment profiles, group modes and shares.
 
 A profile aggregates each feature by its own rule: mean item counts and
-hour, and the sum of each store flag (the group's tickets at that store).
-All of it is one partial/final hash aggregation keyed by the group, with
-a k-row (or 24-row, or store-count-row) result.
+hour, and the group's tickets at every store.  Rows are first added up per
+group and store, which leaves few rows, and then per group.
 """
 
 from __future__ import annotations
@@ -11,63 +10,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.operators.vocabulary import FeatureSpace
 
-_INLINE_STORE_LIMIT = 2000
-
-
-def _item_means(space: FeatureSpace) -> Column:
-    return F.array(*[F.avg(F.element_at("counts", i + 1)).cast("double")
-                     for i in range(len(space.items))]).alias("item_means")
-
-
 def group_profile(features: DataFrame, group, space: FeatureSpace,
                   hour_mean: bool = True, store_tickets: bool = True,
                   group_alias: str | None = None) -> DataFrame:
     """One row per non-null group value (or value combination), ascending.
 
-    ``group`` is a column name or a list of them.  Columns: the group
-    column(s), tickets, item_means, [hour_mean], [store_tickets].
+    ``group`` is a column name or a list of them.  ``features`` needs the
+    columns location, counts and hour, the latter two without nulls.  Columns: the group column(s), tickets,
+    item_means, [hour_mean], [store_tickets].
     """
     groups = [group] if isinstance(group, str) else list(group)
-    rows = features
-    for g in groups:
-        rows = rows.where(F.col(g).isNotNull())
-    aggs = [F.count(F.lit(1)).alias("tickets"), _item_means(space)]
-    if hour_mean:
-        aggs.append(F.avg("hour").cast("double").alias("hour_mean"))
-    n_stores = len(space.stores)
-    inline = store_tickets and n_stores <= _INLINE_STORE_LIMIT
-    if inline:
-        aggs.append(F.array(*[F.sum(F.element_at("store_flags", j + 1)).cast("bigint")
-                              for j in range(n_stores)]).alias("store_tickets")
-                    if n_stores else F.array().cast("array<bigint>").alias("store_tickets"))
-    prof = rows.groupBy(*groups).agg(*aggs)
-    if store_tickets and not inline:
-        prof = prof.join(_store_tickets_long(rows, groups, space), groups, "left")
-    names = list(groups)
-    if group_alias:
-        names[-1] = group_alias
-    cols = [F.col(g).alias(n) for g, n in zip(groups, names)] + ["tickets", "item_means"]
-    if hour_mean:
-        cols.append("hour_mean")
-    if store_tickets:
-        cols.append("store_tickets")
-    return prof.select(*cols).orderBy(*names)
+    rows = features.dropna(subset=groups)
+    values = {f"_i{i}": F.element_at("counts", i + 1) for i in range(len(space.items))} | {"_hour": F.col("hour")}
+    per_store = rows.groupBy(*groups, F.col("location").alias("_store")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(v).alias(name) for name, v in values.items()])
 
+    def mean(name: str) -> Column:
+        return F.sum(name).cast("double") / F.sum("_rows").cast("double")
 
-def _store_tickets_long(rows: DataFrame, groups: list, space: FeatureSpace) -> DataFrame:
-    """store_tickets for wide vocabularies: count per (group, location), then one array per group."""
-    spark = rows.sparkSession
-    vocab = spark.createDataFrame([(c, i) for i, c in enumerate(space.stores)], "location string, pos int")
-    counts = (rows.groupBy(*groups, "location").agg(F.count(F.lit(1)).alias("c"))
-              .join(bounded_broadcast(vocab), "location"))
-    n = len(space.stores)
-    per_group = counts.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("pos", "c"))).alias("m"))
-    return per_group.select(*groups, F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                                               lambda i: F.coalesce(F.element_at("m", i), F.lit(0)).cast("bigint"))
-                            .alias("store_tickets"))
+    aggs = [F.sum("_rows").alias("tickets"),
+            F.array(*[mean(f"_i{i}") for i in range(len(space.items))]).alias("item_means")]
+    if hour_mean:
+        aggs.append(mean("_hour").alias("hour_mean"))
+    if store_tickets:
+        at_store = F.when(F.col("_store").isNotNull(), F.struct("_store", "_rows"))
+        aggs.append(F.map_from_entries(F.collect_list(at_store)).alias("_by_store"))
+    prof = per_store.groupBy(*groups).agg(*aggs)
+    if store_tickets:
+        codes = F.array(*[F.lit(c) for c in space.stores]).cast("array<string>")
+        prof = prof.withColumn("store_tickets", F.transform(
+            codes, lambda c: F.coalesce(F.try_element_at("_by_store", c), F.lit(0).cast("bigint")))).drop("_by_store")
+    return prof.withColumnRenamed(groups[-1], group_alias or groups[-1]).orderBy(*groups[:-1], group_alias or groups[-1])
 
 
 def group_modes(df: DataFrame, group: str, value: str, count_name: str = "tickets") -> DataFrame:

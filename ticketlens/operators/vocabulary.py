@@ -1,10 +1,10 @@
 """Vocabularies: the ordered item and store codes that define feature positions.
 
 A vocabulary is the one thing the Spark driver must know to lay out
-feature vectors, so it is learnt by one bounded ``distinct`` and
-collected.  A vocabulary larger than ``max_size`` is refused with an
-error rather than cut short.  Order is ascending Unicode code point,
-which is also Spark's (UTF-8 byte) string order, so ``'10' < '2'``.
+feature vectors, so it is learnt by one ``distinct`` and collected.  A
+single feature row has one number for every entry, so the driver never
+holds more than a row does.  Order is ascending Unicode code point, which
+is also Spark's (UTF-8 byte) string order, so ``'10' < '2'``.
 """
 
 from __future__ import annotations
@@ -17,20 +17,11 @@ from pyspark.sql import types as T
 
 from ticketlens.operators.cleaning import menu_names
 
-MAX_VOCABULARY = 100_000
 STORE_PREFIX = "store_"
 
 
-class VocabularyTooLarge(ValueError):
-    pass
-
-
-def _collect_sorted(df: DataFrame, col: str, max_size: int) -> list[str]:
-    values = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-              .limit(max_size + 1).collect()]
-    if len(values) > max_size:
-        raise VocabularyTooLarge(f"more than {max_size} distinct values in {col!r}")
-    return sorted(values)
+def _collect_sorted(df: DataFrame, col: str) -> list[str]:
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -53,16 +44,16 @@ class FeatureSpace:
         return len(self.items) + 1 + len(self.stores)
 
 
-def item_vocabulary_list(menu: DataFrame, max_size: int = MAX_VOCABULARY) -> list[str]:
-    return _collect_sorted(menu_names(menu), "menu_name", max_size)
+def item_vocabulary_list(menu: DataFrame) -> list[str]:
+    return _collect_sorted(menu_names(menu), "menu_name")
 
 
-def store_vocabulary_list(clean: DataFrame, max_size: int = MAX_VOCABULARY) -> list[str]:
-    return _collect_sorted(clean, "location", max_size)
+def store_vocabulary_list(clean: DataFrame) -> list[str]:
+    return _collect_sorted(clean, "location")
 
 
-def distinct_vocabulary_list(df: DataFrame, col: str, max_size: int = MAX_VOCABULARY) -> list[str]:
-    return _collect_sorted(df, col, max_size)
+def distinct_vocabulary_list(df: DataFrame, col: str) -> list[str]:
+    return _collect_sorted(df, col)
 
 
 def item_vocabulary_frame(spark: SparkSession, items) -> DataFrame:

@@ -23,6 +23,7 @@ from ticketlens.operators import kmeans as km
 from ticketlens.operators.features import HEADER_KEY, decode_store
 from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.operators.profiles import group_modes, group_profile, shares
+from ticketlens.operators.segmentation import segment
 from ticketlens.operators.split import train_test_split as add_split
 from ticketlens.plans.prepare import Prepared, job_output, prepare
 from ticketlens.sources.sinks import write_profile_csv, write_rows_csv
@@ -133,7 +134,7 @@ def store_map_registry(spark: SparkSession, folder: str) -> DataFrame:
     p = prepare(spark, folder)
     modes = Segments(p).modes()
     sites = (p.sites.where(F.col("closed_on").isNull())
-             .select("location", F.trim("store_name").alias("store_name"), "lat", "long"))
+             .select("location", F.btrim("store_name", F.lit(" \t\n\x0b\x0c\r")).alias("store_name"), "lat", "long"))
     return (sites.join(bounded_broadcast(modes.select("store", LABEL)),
                        F.col("location") == F.col("store"), "left")
             .select("location", "store_name", "lat", "long", LABEL))
@@ -332,6 +333,19 @@ FROM f JOIN r USING (ticket_id)
 TRAIN_TEST_SPLIT_SQL = _split_sql()
 
 
+# ---------------------------------------------------------------------------
+# Segments on chosen features.
+
+def item_segment_profile(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Segments found on the item counts alone, so that hour and store cannot shape them, with their mean hour."""
+    p = prepare(spark, folder)
+    items = [f"item_{i}" for i in range(len(p.space.items))]
+    rows = p.features.select(*HEADER_KEY, "hour", *[F.element_at("counts", i + 1).alias(c) for i, c in enumerate(items)])
+    found = segment(rows, items, k, dict.fromkeys([*items, "hour"], "mean"))
+    return found.profile.select("cluster", F.col("rows").alias("tickets"), F.array(*items).alias("item_means"),
+                                F.col("hour").alias("hour_mean"))
+
+
 # ---------------------------------------------------------------------------
 # Segments against kitchen service times.
 
