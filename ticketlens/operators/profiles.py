@@ -22,7 +22,9 @@ def group_profile(features: DataFrame, group, space: FeatureSpace,
     item_means, [hour_mean], [store_tickets].
     """
     groups = [group] if isinstance(group, str) else list(group)
-    rows = features.dropna(subset=groups)
+    rows = features
+    for g in groups:
+        rows = rows.where(F.col(g).isNotNull())
     values = {f"_i{i}": F.element_at("counts", i + 1) for i in range(len(space.items))} | {"_hour": F.col("hour")}
     per_store = rows.groupBy(*groups, F.col("location").alias("_store")).agg(
         F.count(F.lit(1)).alias("_rows"),
