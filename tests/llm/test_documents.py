@@ -83,9 +83,11 @@ def test_groups_equal_brute_force(docs, rows, empty):
     assert similar_documents.group_similar(empty).count() == 0
 
 
-def test_linked_sets_share_an_index_entry():
+def test_linked_sets_share_an_index_entry_within_reach():
     draw = np.random.default_rng(1)
-    for frequent in (np.zeros(1 << 20, bool), np.ones(1 << 20, bool), draw.random(1 << 20) < 0.7):
+    slots = 1 << similar_documents.SLOT_BITS
+    mixed = np.where(draw.random(slots) < 0.3, draw.integers(0, 5, slots), draw.integers(5, 256, slots))
+    for levels in (np.zeros(slots, np.uint8), np.full(slots, 9, np.uint8), mixed.astype(np.uint8)):
         for n in (4, 5, 9, 10, 31, 64, 500):
             for _ in range(20):
                 own = np.unique(draw.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
@@ -94,7 +96,8 @@ def test_linked_sets_share_an_index_entry():
                                                   draw.integers(0, 1 << 63, lose, dtype=np.uint64)]))
                 both = len(np.intersect1d(own, other))
                 if len(own) != both and similar_documents._linked(both, len(own), len(other)):
-                    assert np.intersect1d(*(similar_documents.index_entries(s, frequent) for s in (own, other))).size
+                    x, y = (dict(zip(*similar_documents.index_entries(s, levels))) for s in (own, other))
+                    assert any(min(x[e], y[e]) >= both for e in x.keys() & y.keys())
                 assert both <= similar_documents.most_in_common(
                     len(own), len(other), similar_documents.parity_bits(own), similar_documents.parity_bits(other))
 

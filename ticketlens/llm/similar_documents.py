@@ -4,13 +4,15 @@ A document is the set of its distinct five-word shingles. Two documents are
 linked when their sets' intersection is at least 80 % of their union, and a
 group is what links connect.
 
-Candidates come from prefixes. All sets are read in one order: rare shingles
-first, frequent ones last. Two linked sets differ in few shingles, so they must
-share some near the start. Rare shingles are indexed one by one. Frequent ones
-are dealt into classes and indexed as pairs within a class; the prefix is
-extended until a linked partner cannot miss all of its pairs. A shingle counts
-as frequent by a table of 2**20 counters over all documents, whose size does
-not depend on theirs.
+Candidates come from prefixes. All sets are read in one order, the rarest
+shingles first. Two linked sets differ in few shingles, so they must share some
+near the start. Rare shingles are indexed one by one. Frequent ones are dealt
+into classes and indexed as pairs within a class; the prefix is extended until a
+linked partner cannot miss all of its pairs. How frequent a shingle is comes
+from a table of 2**22 counters over all documents, whose size does not depend on
+theirs. Each index entry also says how many shingles a partner can have in
+common if this is the first entry they share, which rules out most partners
+that only quote the same passages.
 
 Equal sets are one node. Candidates are first held against parity bitmaps, which
 bound the intersection from above, then verified on the shingles themselves.
@@ -40,8 +42,8 @@ from ticketlens.llm.storage import lasting, stored, temporary_tables
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-SLOT_BITS = 20
-FREQUENT = 16
+SLOT_BITS = 22
+FREQUENT_LEVEL = 5
 _PIECES = 256
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
@@ -61,65 +63,92 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:
         for _, own in shingle_sets(batch.column(0)):
-            waiting.append(own >> np.uint64(64 - SLOT_BITS))
+            waiting.append((own >> np.uint64(64 - SLOT_BITS)).astype(np.int32))
             size += len(own)
             if size > 1 << SLOT_BITS:
-                total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(total))
+                total += np.bincount(np.concatenate(waiting), minlength=len(total))
                 waiting, size = [], 0
     if waiting:
-        total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(total))
+        total += np.bincount(np.concatenate(waiting), minlength=len(total))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(_PIECES, dtype=np.int32)), pa.array([p.tobytes() for p in np.split(total, _PIECES)])],
+        [pa.array(np.arange(_PIECES, dtype=np.int32)), pa.array([_planes(p) for p in np.split(total, _PIECES)])],
         ["piece", "counts"])
 
 
+def _planes(counts: np.ndarray) -> bytes:
+    """The lowest bytes of all counts, then the next ones, and so on: mostly zeros, which compress well."""
+    return counts.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _counts(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            totals[piece] = totals.get(piece, 0) + np.frombuffer(counts, np.int64)
+            totals[piece] = totals.get(piece, 0) + _counts(counts)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+        [pa.array(list(totals), pa.int32()), pa.array([_planes(t) for t in totals.values()], pa.binary())],
         ["piece", "counts"])
 
 
-def frequent_slots(bodies: DataFrame) -> np.ndarray:
-    """For each of the 2**20 slots of shingle hashes, whether a frequent shingle lies in it."""
+def slot_levels(bodies: DataFrame) -> np.ndarray:
+    """For each of the 2**22 slots of shingle hashes, how far its count lies above the usual one, 0 to 255.
+
+    The unit is the spread that chance alone gives the counts. From
+    ``FREQUENT_LEVEL`` on, the slot holds a frequent shingle.
+    """
     kind = "piece int, counts binary"
     rows = (bodies.mapInArrow(_count_slots, kind).repartition("piece").mapInArrow(_add_slots, kind)
-            .orderBy("piece").collect())  # always 8 MB
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows]) if rows else np.zeros(1 << SLOT_BITS)
+            .orderBy("piece").collect())  # always 32 MB
+    if not rows:
+        return np.zeros(1 << SLOT_BITS, np.uint8)
+    counts = np.concatenate([_counts(r["counts"]) for r in rows])
     usual = np.median(counts)
-    return counts > usual + 5 * np.sqrt(usual) + FREQUENT
+    return np.clip((counts - usual) / (np.sqrt(usual) + 3), 0, 255).astype(np.uint8)
+
 
+def index_entries(own: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes under which a set is indexed, and the reach of each.
 
-def index_entries(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Hashes under which a set is indexed; any two linked, unequal sets share one."""
+    Any two linked, unequal sets share an entry. The reach bounds the
+    intersection with a set whose first shared entry this is; at that entry,
+    the reach of both linked sets is at least the size of their intersection.
+    """
     n = len(own)
     if n < 4:  # a partner with 80 % in common could only be equal
-        return own[:0]
+        return own[:0], np.zeros(0, np.int32)
     need = n - -(-PERCENT * n // 100) + 1
-    often = frequent[own >> np.uint64(64 - SLOT_BITS)]
-    rare, common = own[~often], own[often]
-    if len(rare) >= need:
-        return rare[:need]
-    need -= len(rare)
-    entries = [rare]
+    level = levels[own >> np.uint64(64 - SLOT_BITS)]
+    ranked = own[np.argsort(level, kind="stable")]
+    n_rare = int(np.count_nonzero(level < FREQUENT_LEVEL))
+    single = min(need, n_rare)
+    entries, reach = [ranked[:single]], [np.arange(n, n - single, -1)]
+    if n_rare >= need:
+        return entries[0], reach[0].astype(np.int32)
+    need -= n_rare
+    common = ranked[n_rare:]
     # The number of classes goes with the size of the smaller partner, which is one of these two.
     for band in {n.bit_length(), (-(-PERCENT * n // 100)).bit_length()}:
         classes = max(1, (1 << band) // 20)
         cls = (mix(common ^ _PAIR) % np.uint64(classes)).astype(np.int64)
         later = np.ones(len(common), dtype=bool)
         later[np.unique(cls, return_index=True)[1]] = False
-        size = int(np.searchsorted(np.cumsum(later), need)) + 1
+        missed = np.cumsum(later)
+        size = int(np.searchsorted(missed, need)) + 1
+        # Before the first shared pair is complete, each class has one shared shingle at most.
+        most = len(common) - (missed - later)
         order = np.argsort(cls[:size], kind="stable")
-        cls, members = cls[:size][order], common[:size][order]
+        cls, members, most = cls[:size][order], common[:size][order], most[:size][order]
         for lag in range(1, len(members)):
             same = cls[lag:] == cls[:-lag]
             if not same.any():
                 break
             entries.append(mix(members[:-lag][same] * _PAIR + mix(members[lag:][same]) + np.uint64(band)))
-    return np.concatenate(entries)
+            reach.append(most[lag:][same])
+    return np.concatenate(entries), np.concatenate(reach).astype(np.int32)
 
 
 def set_name(own: np.ndarray) -> int:
@@ -146,23 +175,26 @@ def _linked(common: int, n_a: int, n_b: int) -> bool:
     return 100 * common >= PERCENT * (n_a + n_b - common)
 
 
-def _describe(frequent) -> Callable:
+def _describe(levels) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             sizes = np.zeros(batch.num_rows, dtype=np.int64)
             names: list = [None] * batch.num_rows
-            bits, entries = list(names), list(names)
+            bits, entries, reach = list(names), list(names), list(names)
             for row, own in shingle_sets(batch.column(1)):
                 sizes[row] = len(own)
                 name = set_name(own)
                 names[row] = name
                 if name not in seen:  # the first of equal sets in this task speaks for them
                     seen.add(name)
-                    bits[row], entries[row] = parity_bits(own), index_entries(own, frequent.value).view(np.int64)
+                    bits[row] = parity_bits(own)
+                    hashes, reach[row] = index_entries(own, levels.value)
+                    entries[row] = hashes.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(names, pa.int64()), pa.array(bits, pa.binary()),
-                 pa.array(entries, pa.list_(pa.int64()))], ["key", "n_shingles", "name", "bits", "entries"])
+                 pa.array(entries, pa.list_(pa.int64())), pa.array(reach, pa.list_(pa.int32()))],
+                ["key", "n_shingles", "name", "bits", "entries", "reach"])
 
     return describe
 
@@ -213,7 +245,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     return (members.join(roots, F.col("name") == F.col("node"), "left")
-            .select("entry", "name", F.coalesce("root", "name").alias("root")))
+            .select("entry", "name", "n", "reach", F.coalesce("root", "name").alias("root")))
 
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -225,14 +257,17 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("body"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(rows.select("body")))
+    levels = docs.sparkSession.sparkContext.broadcast(slot_levels(rows.select("body")))
     described = stored(rows.mapInArrow(
-        _describe(frequent), f"key {kind}, n_shingles long, name long, bits binary, entries array<long>"), "sets")
+        _describe(levels), f"key {kind}, n_shingles long, name long, bits binary, entries array<long>, "
+                           "reach array<int>"), "sets")
     sketches = stored(described.filter("bits is not null").groupBy("name").agg(
         F.min("n_shingles").alias("n"), F.min("bits").alias("bits"), F.min("key").alias("speaker")), "sketches")
-    members = stored(described.select(F.explode("entries").alias("entry"), "name")
+    members = stored(described.select("name", F.col("n_shingles").cast("int").alias("n"),
+                                      F.inline(F.arrays_zip(F.col("entries").alias("entry"), "reach")))
+                     .select("entry", "name", "n", "reach")
                      .repartitionByRange("entry", "name").sortWithinPartitions("entry", "name")
-                     .mapInArrow(_shared_entries, "entry long, name long"), "members")
+                     .mapInArrow(_shared_entries, "entry long, name long, n int, reach int"), "members")
     known: list[DataFrame] = []
 
     def shingles_of(pairs: DataFrame) -> DataFrame:
@@ -269,9 +304,11 @@ def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
                  .filter("r1 != r2").select("entry", "pick"))
         open_rows = stored(rooted.join(split, "entry"), "open")
         if every_pair:
-            other = open_rows.select("entry", F.col("name").alias("other"), F.col("root").alias("other_root"))
-            pairs = open_rows.join(other, "entry").filter("name < other and root != other_root").select(
-                F.col("name").alias("a"), F.col("other").alias("b"))
+            other = open_rows.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("name", "root", "n", "reach")])
+            in_reach = ((100 + PERCENT) * F.least("reach", "other_reach").cast("long")
+                        >= PERCENT * (F.col("n").cast("long") + F.col("other_n")))
+            pairs = (open_rows.join(other, "entry").filter("name < other_name and root != other_root").filter(in_reach)
+                     .select(F.col("name").alias("a"), F.col("other_name").alias("b")))
         else:
             pairs = open_rows.filter("root != pick.root").select(F.col("name").alias("a"), F.col("pick.name").alias("b"))
         found = links(pairs)
