@@ -50,6 +50,25 @@ def pivot_items(clean: DataFrame, items, strict: bool = False) -> DataFrame:
     return clean.groupBy("ticket_id").agg(*aggs).select("ticket_id", counts.alias("counts"), "lines")
 
 
+def pivot_unrepeated(rows: DataFrame, items) -> DataFrame:
+    """One row per ticket with its count per item; the job fails, naming the pair, if a ticket has an item twice.
+
+    Counts are never added up. A null item adds nothing, but its ticket keeps its row.
+    """
+    pair = F.concat(F.lit("ticket "), F.coalesce(F.col("ticket_id").cast("string"), F.lit("null")),
+                    F.lit(" has the item '"), F.col("item_name"), F.lit("' more than once"))
+    single = F.when((F.col("n") > 1) & F.col("item_name").isNotNull(), F.raise_error(pair)).otherwise(F.col("item_count"))
+    # Both groupings use this one exchange.
+    per_item = (rows.repartition("ticket_id").groupBy("ticket_id", "item_name")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("item_count").alias("item_count"))
+                .select("ticket_id", "item_name", single.alias("item_count")))
+    entry = F.when(F.col("item_name").isNotNull(), F.struct("item_name", "item_count"))
+    names = F.array(*[F.lit(name) for name in items]).cast("array<string>")
+    found = per_item.groupBy("ticket_id").agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
+    return found.select("ticket_id", F.transform(
+        names, lambda name: F.coalesce(F.try_element_at("found", name), F.lit(0)).cast("bigint")).alias("counts"))
+
+
 def ticket_headers(clean: DataFrame) -> DataFrame:
     """Distinct (ticket_id, location, order_timestamp) among the clean lines."""
     return clean.select(*HEADER_KEY).distinct()
