@@ -8,7 +8,7 @@ import pytest
 from helpers import SIX_TICKETS, line_rows, lines_frame, menu_frame
 from ticketlens.operators import kmeans as km
 from ticketlens.operators.features import pivot_unrepeated
-from ticketlens.plans.basket_jobs import association_rules, sales_by_segment, silhouettes
+from ticketlens.plans.basket_jobs import association_rules, sales_by_segment
 
 
 def test_silhouettes_equal_all_pairs(spark):
@@ -26,8 +26,11 @@ def test_silhouettes_equal_all_pairs(spark):
         a = far[i][labels == own].sum() / ((labels == own).sum() - 1)
         b = min(far[i][labels == j].mean() for j in set(labels) - {own})
         want.append((own, (b - a) / max(a, b)))
-    found = sorted((r["cluster"], r["silhouette"]) for r in silhouettes(base, fit).collect())
-    assert np.allclose(found, sorted(want))
+    found = {r["cluster"]: (r["tickets"], r["total"]) for r in km.silhouette_sums(base, {0: fit}, 3).collect()}
+    assert found.keys() == {own for own, _ in want}
+    for j, (tickets, total) in found.items():
+        values = [value for own, value in want if own == j]
+        assert tickets == len(values) and total == pytest.approx(sum(values))
 
 
 def test_association_rules_equal_brute_force(spark):

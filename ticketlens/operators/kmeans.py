@@ -338,6 +338,41 @@ def lloyd(base: DataFrame, fits: dict, width: int, max_iter: int = 300,
     return done
 
 
+def silhouette_sums(base: DataFrame, fits: dict, width: int, features_col="features") -> DataFrame:
+    """fit, cluster, tickets and total: the summed silhouettes (squared Euclidean) of each cluster of each fit.
+
+    ``fits`` maps whole numbers to finished fits. The mean squared distance
+    from a row to a cluster is its squared distance to the centre plus the
+    cluster's own mean squared distance, so no pair of rows is compared. A row
+    alone in its cluster has silhouette 0. Each task emits one row per cluster.
+    """
+    def sums(batches):
+        totals = {f: np.zeros((fit.k, 2)) for f, fit in fits.items()}
+        for batch in batches:
+            x = _features_matrix(batch, features_col, width)
+            rows = np.arange(len(x))
+            for f, fit in fits.items():
+                labels = _nearest(x, fit.assign_centres)
+                size = np.where(fit.tickets > 0, fit.tickets, np.nan)
+                mean = _distances(x, fit.centres) + fit.sse / size
+                own = mean[rows, labels] * fit.tickets[labels] / np.maximum(fit.tickets[labels] - 1, 1)
+                mean[rows, labels] = np.inf
+                other = np.where(np.isnan(mean), np.inf, mean).min(1)
+                most = np.maximum(own, other)
+                real = (fit.tickets[labels] > 1) & np.isfinite(most) & (most > 0)
+                value = np.where(real, other - own, 0.0) / np.where(real, most, 1.0)
+                totals[f] += np.column_stack([np.bincount(labels, minlength=fit.k),
+                                              np.bincount(labels, value, minlength=fit.k)])
+        found = [(f, j, int(n), total) for f, t in totals.items() for j, (n, total) in enumerate(t) if n]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 4,
+                                            [pa.int32(), pa.int32(), pa.int64(), pa.float64()])],
+            ["fit", "cluster", "tickets", "total"])
+
+    parts = base.select(*input_columns(features_col)).mapInArrow(sums, "fit int, cluster int, tickets long, total double")
+    return parts.groupBy("fit", "cluster").agg(F.sum("tickets").alias("tickets"), F.sum("total").alias("total"))
+
+
 def first_distinct_rows(base: DataFrame, order_cols, count: int, features_col: str = "features") -> np.ndarray:
     """The first ``count`` pairwise distinct feature vectors in ``order_cols`` order.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,35 +82,12 @@ def item_association_rules(spark: SparkSession, folder: str, min_support: float
     return association_rules(baskets, min_support, min_confidence)
 
 
-def silhouettes(features: DataFrame, fit: km.KMeansResult) -> DataFrame:
-    """cluster and silhouette (squared Euclidean) of every row of ``features``.
-
-    The mean squared distance from a row to a cluster is its squared distance
-    to the centre plus the cluster's own mean squared distance, so no pair of
-    rows is compared.
-    """
-    used = [j for j in range(fit.k) if fit.tickets[j]]
-    rows = km.assign(features.select("features"), fit.assign_centres, label_col="cluster")
-    rows = rows.select("cluster", *[(km.squared_distance(F.col("features"), fit.centres[j])
-                                     + F.lit(float(fit.sse[j] / fit.tickets[j]))).alias(f"to_{j}") for j in used])
-    none = F.lit(None).cast("double")
-    own = F.coalesce(*[F.when(F.col("cluster") == j, F.col(f"to_{j}") * float(fit.tickets[j] / (fit.tickets[j] - 1)))
-                       for j in used if fit.tickets[j] > 1], none)
-    other = F.least(none, none, *[F.when(F.col("cluster") != j, F.col(f"to_{j}")) for j in used])
-    rows = rows.select("cluster", own.alias("a"), other.alias("b"))
-    value = F.when(F.col("a").isNotNull() & (F.greatest("a", "b") > 0), (F.col("b") - F.col("a")) / F.greatest("a", "b"))
-    return rows.select("cluster", F.coalesce(value, F.lit(0.0)).alias("silhouette"))
-
-
 def segment_silhouette(spark: SparkSession, folder: str, ks=range(2, 10)) -> DataFrame:
     """Mean silhouette per segment and overall for several numbers of segments."""
     p = prepare(spark, folder)
     starts = km.first_distinct_rows(p.features, START_ORDER, max(ks))
     fits = km.lloyd(p.features, {k: km.FitSpec(starts[:k]) for k in ks}, p.space.width, features_col=p.layout)
-    sums = reduce(DataFrame.unionByName, [
-        silhouettes(p.features, fits[k]).groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("tickets"), F.sum("silhouette").alias("total")).withColumn("k", F.lit(k))
-        for k in ks])
+    sums = km.silhouette_sums(p.features, fits, p.space.width, p.layout).withColumnRenamed("fit", "k")
     same_k = Window.partitionBy("k")
     return sums.select("k", "cluster", "tickets", (F.col("total") / F.col("tickets")).alias("silhouette"),
                        (F.sum("total").over(same_k) / F.sum("tickets").over(same_k)).alias("overall"))
