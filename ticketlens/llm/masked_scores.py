@@ -7,6 +7,10 @@ its words, each predicted from both sides.
 Words are codes of two digits: the most frequent ones have a code of their own,
 the others share codes by hash. The network gives a distribution for the first
 digit and, given that, for the second, so every word costs two small softmaxes.
+Where words share a code, its probability is divided among them by how often each
+stands in the whole corpus, so every word has a probability of its own. These
+shares are joined to the documents by word. No word that shares a code is more
+frequent than those with their own, so none can fill a task of the join.
 
 Training runs in rounds. In each, every task starts from the same weights,
 trains on its own documents and returns its weights; these are averaged by the
@@ -24,10 +28,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.byte_words import Words, word_blocks
+from ticketlens.llm.storage import stored
 
 DIGIT = 64
 OWN_CODES = DIGIT * DIGIT // 2
@@ -51,13 +57,28 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def frequent_words(bodies: DataFrame) -> np.ndarray:
+def word_counts(bodies: DataFrame) -> DataFrame:
+    """word, by hash, and n, how often it stands in all texts."""
+    return stored(bodies.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                  "words")
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
     """Hashes of the most frequent words, the most frequent first."""
-    rows = (bodies.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(OWN_CODES).collect())
+    rows = counts.orderBy(F.desc("n"), "word").limit(OWN_CODES).collect()
     return np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64)
 
 
+def log_shares(counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """word and log_share, the log of its part in all words of its code, for words without a code of their own."""
+    own = counts.sparkSession.createDataFrame([(w,) for w in frequent.view(np.int64).tolist()], "word long")
+    # The number of shared codes is a power of two, so a signed hash leaves the same remainder as an unsigned one.
+    others = (counts.join(F.broadcast(own), "word", "left_anti")
+              .withColumn("code", F.pmod("word", F.lit(EDGE - OWN_CODES))))
+    totals = others.groupBy("code").agg(F.sum("n").alias("total"))
+    return others.join(F.broadcast(totals), "code").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+
+
 class Coder:
     def __init__(self, frequent: np.ndarray):
         self.rank = np.argsort(frequent)
@@ -188,13 +209,17 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """key, n_words, log_probability (summed) and per_word, its mean, of every document."""
     context = docs.sparkSession.sparkContext
     bodies = docs.select(F.col(text).alias("body"))
-    coder = context.broadcast(Coder(frequent_words(bodies)))
+    counts = word_counts(bodies)
+    frequent = frequent_words(counts)
+    coder = context.broadcast(Coder(frequent))
     weights = context.broadcast(train_model(bodies, coder))
     kind = docs.schema[key].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 36
         for batch in batches:
             sums, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
+            shared, ends = [np.zeros(0, dtype=np.int64)], np.zeros(batch.num_rows + 1, dtype=np.int64)
             for words in word_blocks(batch.column(1)):
                 codes = coder.value.codes(words)
                 for at in range(0, len(codes), BATCH):
@@ -202,10 +227,20 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     found = log_probabilities(weights.value, contexts(codes, words.doc, places), codes[places])
                     sums += np.bincount(words.first + words.doc[places], found, batch.num_rows)
                 sizes += np.bincount(words.first + words.doc, minlength=batch.num_rows)
+                others = codes >= OWN_CODES
+                shared.append(words.hash[others].view(np.int64))
+                ends[1:] += np.bincount(words.first + words.doc[others], minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(sums), pa.array(sums / np.maximum(sizes, 1))],
-                ["key", "n_words", "log_probability", "per_word"])
-
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("body"))
-            .mapInArrow(score, f"key {kind}, n_words long, log_probability double, per_word double")
-            .withColumnRenamed("key", key))
+                [pa.array(np.arange(row, row + batch.num_rows)), batch.column(0), pa.array(sizes), pa.array(sums),
+                 pa.LargeListArray.from_arrays(np.cumsum(ends), np.concatenate(shared)).cast(pa.list_(pa.int64()))],
+                ["row", "key", "n_words", "of_codes", "shared"])
+            row += batch.num_rows
+
+    scored = stored(docs.select(F.col(key).alias("key"), F.col(text).alias("body")).mapInArrow(
+        score, f"row long, key {kind}, n_words long, of_codes double, shared array<long>"), "code-scores")
+    within = (scored.select("row", F.explode("shared").alias("word")).join(log_shares(counts, frequent), "word")
+              .groupBy(F.col("row").alias("of_row")).agg(F.sum("log_share").alias("of_words")))
+    total = F.col("of_codes") + F.coalesce("of_words", F.lit(0.0))
+    return (scored.join(within, F.col("row") == F.col("of_row"), "left")
+            .select(F.col("key").alias(key), "n_words", total.alias("log_probability"),
+                    (total / F.greatest("n_words", F.lit(1))).alias("per_word")))
