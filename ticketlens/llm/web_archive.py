@@ -12,7 +12,8 @@ must begin. Runs of candidates that lead to each other are joined inside each
 split; pointer jumping from the start of the file then follows the runs, and
 only candidates on that chain are records.
 
-A null payload counts as empty, a null address is left out. Repeated rows of
+A null payload counts as empty, a null address is left out, and a null key gives
+a record whose page is read back as null; such a page is always stored. Repeated rows of
 the largest key are all stored. An empty table gives archives without records.
 """
 
@@ -30,7 +31,7 @@ MIN_REVISIT_BYTES = 1000
 
 
 def _page_name(column: str):
-    return F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", address: str = "url",
