@@ -14,8 +14,8 @@ frequent than those with their own, so none can fill a task of the join.
 
 Training runs in rounds. In each, every task starts from the same weights,
 trains on its own documents and returns its weights; these are averaged by the
-number of positions seen. Each round takes other positions, one in
-``STRIDE``, of every document.
+number of positions seen. The rounds take turns at the positions of each
+document, so every word of the corpus is a target once.
 
 Null and empty texts have no words and score 0. Repeated rows are scored each on
 its own. An empty table gives an empty result. Other columns of the input are
@@ -40,7 +40,7 @@ OWN_CODES = DIGIT * DIGIT // 2
 EDGE = DIGIT * DIGIT  # what stands beyond either end of a text
 REACH = (-2, -1, 1, 2)
 WIDTH, HIDDEN = 12, 32
-ROUNDS, STRIDE = 2, 16
+ROUNDS = 2
 BATCH = 4096
 STEP_BATCH = 512
 RATE = 0.05
@@ -108,40 +108,42 @@ def first_weights(seed: int = 5) -> list[np.ndarray]:
 
 
 def _forward(weights: list[np.ndarray], around: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Inputs, hidden values and, by digit, value and position, the outputs less their highest."""
     embedding, hidden, out, given = weights
     x = embedding[around].reshape(len(around), -1)
     h = np.tanh(x @ hidden[:-1] + hidden[-1])
-    z = (h @ out[:-1] + out[-1]).reshape(-1, 2, DIGIT)
-    z[:, 1] += given[first]
-    z -= z.max(2, keepdims=True)
-    p = np.exp(z)
-    total = p.sum(2, keepdims=True)
-    return x, h, z, p, total
+    z = (out[:-1].T @ h.T + out[-1][:, None]).reshape(2, DIGIT, -1)
+    z[1] += given.T[:, first]
+    z -= z.max(1, keepdims=True)
+    return x, h, z
 
 
 def log_probabilities(weights: list[np.ndarray], around: np.ndarray, codes: np.ndarray) -> np.ndarray:
     first, second = np.divmod(codes, DIGIT)
-    _, _, z, _, total = _forward(weights, around, first)
+    _, _, z = _forward(weights, around, first)
     rows = np.arange(len(codes))
-    return z[rows, 0, first] + z[rows, 1, second] - np.log(total[:, :, 0]).sum(1)
+    own = z[0, first, rows] + z[1, second, rows]
+    return own - np.log(np.exp(z, out=z).sum(1)).sum(0)
 
 
 def train_step(weights: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, codes: np.ndarray) -> None:
     """One step of gradient ascent on the log-probabilities, with step sizes by past gradients."""
     first, second = np.divmod(codes, DIGIT)
-    x, h, _, p, total = _forward(weights, around, first)
+    x, h, up = _forward(weights, around, first)
     rows, n = np.arange(len(codes)), np.float32(len(codes))
-    up = -p / total
-    up[rows, 0, first] += 1
-    up[rows, 1, second] += 1
-    up /= n
-    given = np.zeros_like(weights[3])
-    np.add.at(given, first, up[:, 1])
-    up = up.reshape(len(codes), -1)
-    back = (up @ weights[2][:-1].T) * (1 - h * h)
-    embedding = np.zeros_like(weights[0])
-    np.add.at(embedding, around.ravel(), (back @ weights[1][:-1].T).reshape(-1, WIDTH))
-    steps = (embedding, np.vstack([x.T @ back, back.sum(0)]), np.vstack([h.T @ up, up.sum(0)]), given)
+    np.exp(up, out=up)
+    up /= -n * up.sum(1, keepdims=True)
+    up[0, first, rows] += 1 / n
+    up[1, second, rows] += 1 / n
+    chosen = np.zeros((DIGIT, len(codes)), dtype=np.float32)
+    chosen[first, rows] = 1
+    given = chosen @ up[1].T
+    up = up.reshape(2 * DIGIT, -1)
+    back = (weights[2][:-1] @ up).T * (1 - h * h)
+    places = around.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    embedding = np.bincount(places.ravel(), (back @ weights[1][:-1].T).ravel(), weights[0].size)
+    steps = (embedding.astype(np.float32).reshape(weights[0].shape), np.vstack([x.T @ back, back.sum(0)]),
+             np.vstack([(up @ h).T, up.sum(1)]), given)
     for weight, square, step in zip(weights, squares, steps):
         square += step * step
         weight += RATE * step / (np.sqrt(square) + np.float32(1e-6))
@@ -166,7 +168,8 @@ def _trainer(coder, weights, turn: int):
         for batch in batches:
             for words in word_blocks(batch.column(0)):
                 codes = coder.value.codes(words)
-                places = np.arange(turn * STRIDE // ROUNDS, len(codes), STRIDE)
+                in_text = np.arange(len(codes)) - np.searchsorted(words.doc, words.doc)
+                places = np.flatnonzero(in_text % ROUNDS == turn)
                 if len(places):
                     waiting.append((contexts(codes, words.doc, places), codes[places]))
                 learn(BATCH)
