@@ -26,9 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the least id."""
-    copies = stored(group_similar(docs).filter("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, the document with the least id, and of repeated rows one."""
+    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = group_similar(rows, key="row").groupBy("row").agg(F.min("component_id").alias("kept_row"),
+                                                               F.count(F.lit(1)).alias("n"))
+    dropped = stored(groups.filter("row != kept_row or n > 1"), "copies")
+    repeated = stored(dropped.filter("row = kept_row").select("row"), "repeated")
+    once = rows.join(dropped.select("row"), "row", "left_anti")
+    return once.unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,11 +48,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the weighted mix takes them, rounded to whole ones."""
-    taken = words_taken(mix_sources(docs))
-    copies = stored(taken.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-                                 .alias("copies")).filter("copies > 0"), "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text", "source").alias("text_hash")))
+    taken = words_taken(mix_sources(rows, key="row"))
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    copies = stored(taken.groupBy("row").agg(F.sum(times).alias("copies"), F.count(F.lit(1)).alias("n"))
+                    .filter("copies > 0"), "copies")
+    # Repeated rows are equal, so one of them stands for the copies of all.
+    repeated = stored(copies.filter("n > 1"), "repeated")
+    chosen = rows.join(copies.filter("n = 1"), "row").unionByName(
+        rows.join(repeated, "row").dropDuplicates(["row"]))
+    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

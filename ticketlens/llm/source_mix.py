@@ -32,7 +32,10 @@ SLOTS_PER_PART = 1 << 16
 
 
 class Mix(NamedTuple):
-    """documents: key, size, source_size, target. pieces: slot, key, repeat, start, words."""
+    """documents: row_no, key, size, source_size, target. pieces: slot, row_no, key, repeat, start, words.
+
+    ``row_no`` is a number that tells repeated rows apart.
+    """
 
     documents: DataFrame
     pieces: DataFrame
@@ -87,7 +90,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
                 weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3, block_words: int = BLOCK_WORDS,
                 seed: int = 17) -> Mix:
     """The mix as pieces of documents in slot order, and each document's source and target."""
-    sizes = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
+    sizes = stored(docs.select(F.monotonically_increasing_id().alias("row_no"), F.col(key).alias("key"), F.col(source).alias("source"),
                                word_count(F.col(text)).alias("size")), "word-counts")
     n_rows, total = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     sources = stored(source_targets(sizes, weights, max_repeats), "targets")
@@ -99,7 +102,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     matched = sizes.join(sources.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
     shuffled = (matched.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
                 .withColumn("part", F.pmod("draw", F.lit(parts_for(n_rows))).cast("int")))
-    placed = running_total(shuffled, "source_no", "part", ["draw", "key", "size"], "size", "place")
+    placed = running_total(shuffled, "source_no", "part", ["draw", "key", "size", "row_no"], "size", "place")
     # A document's words come again each time its source starts over.
     turns = (placed.filter("size > 0")
              .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
@@ -112,13 +115,13 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     # A source too small for any slot comes after the last one.
     pieces = cut.join(slots, ["source_no", "rank"], "left").select(
         F.coalesce("slot", F.lit(-(-total // block_words)) + F.col("source_no")).alias("slot"),
-        F.col("key").alias(key), "repeat", (F.col("from") - F.col("begin")).alias("start"),
+        "row_no", F.col("key").alias(key), "repeat", (F.col("from") - F.col("begin")).alias("start"),
         (F.col("upto") - F.col("from")).alias("words"))
-    return Mix(matched.select(F.col("key").alias(key), "size", "source_size", "target"), pieces)
+    return Mix(matched.select("row_no", F.col("key").alias(key), "size", "source_size", "target"), pieces)
 
 
-def words_taken(mix: Mix, key: str = "doc_id") -> DataFrame:
+def words_taken(mix: Mix) -> DataFrame:
     """Every document with the words that the mix takes from it, repeats counted."""
-    taken = mix.pieces.groupBy(key).agg(F.sum("words").alias("taken"))
-    return (mix.documents.join(taken, key, "left")
+    taken = mix.pieces.groupBy("row_no").agg(F.sum("words").alias("taken"))
+    return (mix.documents.join(taken, "row_no", "left").drop("row_no")
             .withColumn("taken", F.coalesce("taken", F.lit(0).cast("long"))))
