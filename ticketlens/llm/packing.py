@@ -5,8 +5,9 @@ than a sequence. These rests are combined so that they fill sequences exactly:
 for the longest rest, a subset-sum table held as the bits of one integer shows
 which sums the other lengths can reach, and backtracking tells how many of
 each length to take. Rests that fit no sequence wait for more documents. At the
-end of a task the few that still wait are laid end to end and cut into whole
-sequences and, last, pieces of a power of two.
+end of a task, those that still wait fill each sequence as far as whole rests
+reach, and one more rest is cut to close the gap. The last sequences are shorter,
+each a power of two.
 
 Each task packs its own documents, so nothing is shuffled, and holds at most
 ``WAITING_TOKENS`` of them. A task that is run again gives the same rows, as
@@ -45,13 +46,8 @@ def byte_tokenizer(rank_file: str) -> Callable[[str], np.ndarray]:
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
 
-def fill_exactly(lengths: list[int], counts: dict[int, int], room: int) -> dict[int, int] | None:
-    """How many of each length add up to exactly ``room``, or None if none do.
-
-    ``lengths`` is sorted. Bit s of the table says that sum s can be reached.
-    """
-    if not room:
-        return {}
+def _sums(lengths: list[int], counts: dict[int, int], room: int) -> tuple[int, list[tuple[int, int]]]:
+    """The table of sums up to ``room``, and what it was before each length. Bit s says that sum s can be reached."""
     reach, steps, full = 1, [], (1 << (room + 1)) - 1
     for i in range(bisect_right(lengths, room) - 1, -1, -1):
         length = lengths[i]
@@ -63,6 +59,19 @@ def fill_exactly(lengths: list[int], counts: dict[int, int], room: int) -> dict[
             left, times = left - take, times * 2
         if reach >> room & 1:
             break
+    return reach, steps
+
+
+def closest_sum(lengths: list[int], counts: dict[int, int], room: int) -> int:
+    """The highest sum of the sorted ``lengths`` that is not above ``room``."""
+    return _sums(lengths, counts, room)[0].bit_length() - 1
+
+
+def fill_exactly(lengths: list[int], counts: dict[int, int], room: int) -> dict[int, int] | None:
+    """How many of each of the sorted ``lengths`` add up to exactly ``room``, or None if none do."""
+    if not room:
+        return {}
+    reach, steps = _sums(lengths, counts, room)
     if not reach >> room & 1:
         return None
     taken = {}
@@ -97,12 +106,14 @@ class _Packer:
         for start in range(0, whole, self.capacity):
             self.emit([(key, start, total, ids[start:start + self.capacity])])
         if whole < total:
-            rest = ids[whole:].copy()
-            if len(rest) not in self.rests:
-                insort(self.lengths, len(rest))
-                self.rests[len(rest)] = []
-            self.rests[len(rest)].append((key, whole, total, rest))
-            self.waiting += len(rest)
+            self.wait(key, whole, total, ids[whole:].copy())
+
+    def wait(self, key, start: int, total: int, rest: np.ndarray) -> None:
+        if len(rest) not in self.rests:
+            insort(self.lengths, len(rest))
+            self.rests[len(rest)] = []
+        self.rests[len(rest)].append((key, start, total, rest))
+        self.waiting += len(rest)
 
     def take(self, length: int) -> tuple:
         piece = self.rests[length].pop()
@@ -123,27 +134,23 @@ class _Packer:
                 aside.append(longest)
                 continue
             self.emit([longest, *(self.take(length) for length, n in taken.items() for _ in range(n))])
-        for key, start, total, rest in aside:
-            if len(rest) not in self.rests:
-                insort(self.lengths, len(rest))
-                self.rests[len(rest)] = []
-            self.rests[len(rest)].append((key, start, total, rest))
-            self.waiting += len(rest)
+        for rest in aside:
+            self.wait(*rest)
 
     def flush(self) -> None:
-        """Lay all waiting rests end to end and cut them to the capacity, the last ones to powers of two."""
-        left, room, sequence = self.waiting, 0, []
-        while self.lengths:
-            key, start, total, ids = self.take(self.lengths[-1])
-            while len(ids):
-                if not room:
-                    room = self.capacity if left >= self.capacity else 1 << (left.bit_length() - 1)
-                cut = ids[:room]
-                sequence.append((key, start, total, cut))
-                start, ids, room, left = start + len(cut), ids[len(cut):], room - len(cut), left - len(cut)
-                if not room:
-                    self.emit(sequence)
-                    sequence = []
+        """Empty the packer: whole rests as far as they reach, then a cut one; the last sequences are powers of two."""
+        while self.waiting:
+            room = min(self.capacity, 1 << (self.waiting.bit_length() - 1))
+            counts = {length: len(pieces) for length, pieces in self.rests.items()}
+            filled = closest_sum(self.lengths, counts, room)
+            taken = fill_exactly(self.lengths, counts, filled)
+            sequence = [self.take(length) for length, n in taken.items() for _ in range(n)]
+            gap = room - filled
+            if gap:  # every rest left is longer, or it would have been taken
+                key, start, total, ids = self.take(self.lengths[-1])
+                sequence.append((key, start, total, ids[:gap]))
+                self.wait(key, start + gap, total, ids[gap:])
+            self.emit(sequence)
 
 
 def pack_documents(docs: DataFrame, tokenizer: Callable[[], Callable[[str], np.ndarray]], key: str = "doc_id",
