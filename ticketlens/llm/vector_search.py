@@ -12,7 +12,8 @@ Components are scaled and rounded down to whole numbers, and products are exact
 while they stay below 2**53. Vectors that are null, empty or hold a null or
 non-finite component take no part. Vectors are compared only with those of the
 same length. A query never meets rows with its own key. Ties go to the smaller
-key. Fewer candidates than k give fewer rows; an empty table gives none.
+key. A query whose row is repeated is searched once; a repeated row among the
+candidates is matched as often as it occurs. Fewer candidates than k give fewer rows; an empty table gives none.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
                     F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v")))
     n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = -(-n_rows // SHARD_ROWS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
-    queries = (rows.filter("asks").select("key", "v", "width", F.lit(None).cast("double").alias("floor"))
+    queries = (rows.filter("asks").select("key", "v", "width").distinct()
+               .withColumn("floor", F.lit(None).cast("double"))
                .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")))
     # The aliases make these columns of their own, so both sides of the grouping can be told apart.
     places = (rows.select(*[F.col(c).alias(c) for c in ("key", "v", "width")],
