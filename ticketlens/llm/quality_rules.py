@@ -25,9 +25,11 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Statistics compared between documents, each with a spread that means nothing
-# by itself. It is added to a group's own spread, so a single repeated line is no
-# outlier in a group without any, and estimates stay sound in groups of few rows.
-FEATURES = {"word_length": 0.03, "symbols": 0.04, "repeated_lines": 0.25, "repeated_words": 0.25}
+# by itself. It is added to a group's own spread, so estimates stay sound in groups
+# of few rows. The first repeated line is not counted: it is no outlier by itself.
+# Among peers that repeat nothing, either kind of repetition alone rejects a
+# document from a share of 38 % on (0.1 ** 2 * MAX_DISTANCE).
+FEATURES = {"word_length": 0.03, "symbols": 0.04, "repeated_lines": 0.1, "repeated_words": 0.1}
 CORE_SHARE = 0.75
 REFITS = 3
 # Squared distance of a document that is still accepted. For four normal
@@ -144,7 +146,7 @@ def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text"
     rows = rows.withColumns({
         "word_length": F.log1p(F.col("word_chars") / n),
         "symbols": F.sqrt(F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1))),
-        "repeated_lines": F.sqrt(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))),
+        "repeated_lines": F.sqrt(F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.greatest(F.col("n_lines"), F.lit(1))),
         "repeated_words": F.sqrt(F.col("n_repeat_words") / n)})
     peers = rows.filter(~F.col("base_failed")).select(*by, *FEATURES)
     # The first core is what lies nearest to the medians, in units of the fixed spreads.
