@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm.balanced_shards import assign_shards
+from ticketlens.llm.labelled_neighbours import score_by_neighbours
 from ticketlens.llm.masked_scores import score_documents
 from ticketlens.llm.packing import byte_tokenizer, pack_documents
 from ticketlens.llm.quality_model import score_quality
@@ -16,6 +17,7 @@ from ticketlens.llm.repeated_passages import remove_repeats
 from ticketlens.llm.similar_documents import group_similar
 from ticketlens.llm.source_mix import mix_sources, words_taken
 from ticketlens.llm.storage import shared_folder
+from ticketlens.llm.token_alignment import align_texts, byte_level, count_links, word_pieces
 from ticketlens.llm.vector_search import top_k
 from ticketlens.llm.web_archive import read_archives, write_archives
 
@@ -96,3 +98,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document's words can be predicted from their neighbours."""
     return score_documents(table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document, and how usual the matches are."""
+    files = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    aligned = align_texts(table(spark, folder, "documents"),
+                          lambda: byte_level(os.path.join(files, "byte_bpe_50k.tiktoken")),
+                          lambda: word_pieces(os.path.join(files, "piece_bpe_32k.model")))
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups_sha256", checksum).drop("groups"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by its nearest examples among two thirds of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, folder, "labels").filter(~held_out)
+    scores = score_by_neighbours(table(spark, folder, "documents"), labels, "toxic")
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"), "evidence")
