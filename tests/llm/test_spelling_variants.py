@@ -24,7 +24,8 @@ def test_variants_equal_all_pairs(spark, monkeypatch, round_blocks):
     monkeypatch.setattr(spelling_variants, "ROUND_BLOCKS", round_blocks)
     draw = random.Random(3)
     words = ["".join(draw.choice("aabé") for _ in range(draw.randint(5, 11))) for _ in range(400)]
-    counts = Counter({word: draw.choice([1, 4, 5, 6, 30, 200]) for word in words}) + Counter({"x" * 70: 50, "x" * 71: 6})
+    counts = Counter({word: draw.choice([1, 4, 5, 6, 30, 200]) for word in words}) + Counter(
+        {"x" * 70: 50, "x" * 71: 6, "mnopqr": 200, "mnopqrs": 30, "mnopqrst": 6})
     rows = [(i, " ".join([word.upper() if "é" not in word and i % 2 else word] * n), word) for i, (word, n)
             in enumerate(counts.items())]
     rows += [(None, None, "x"), (1, "", "x"), (1, "9 --", None)]
