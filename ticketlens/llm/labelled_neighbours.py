@@ -37,7 +37,7 @@ from ticketlens.llm.storage import stored, temporary_tables
 from ticketlens.llm.text_slices import slices
 
 FIT_ROWS = 20_000
-MOST_TERMS = 512
+MOST_TERMS = 128
 # By how many standard errors the shares of the two labels that hold a term must differ.
 LEAST_CONTRAST = 5.0
 NEAREST = 15
