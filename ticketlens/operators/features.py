@@ -40,14 +40,16 @@ def pivot_items(clean: DataFrame, items, strict: bool = False) -> DataFrame:
     With ``strict`` the job fails on a ticket that has an item on two lines,
     instead of adding them up.
     """
-    counts = F.array(*[F.col(f"_i{i}") for i in range(len(items))])
     aggs = [*_item_sums(items), F.count(F.lit(1)).alias("lines")]
     if strict:
         aggs.append(F.greatest(F.lit(0), F.lit(0), *[F.count_if(F.col("item_name") == F.lit(name)) for name in items])
                     .alias("_most"))
         repeated = F.raise_error(F.concat(F.lit("an item is repeated on ticket "), F.col("ticket_id").cast("string")))
-        counts = F.when(F.col("_most") > 1, repeated).otherwise(counts)
-    return clean.groupBy("ticket_id").agg(*aggs).select("ticket_id", counts.alias("counts"), "lines")
+    rows = clean.groupBy("ticket_id").agg(*aggs)
+    if strict:
+        # A filter stays in the plan whichever columns are read afterwards.
+        rows = rows.filter(F.when(F.col("_most") > 1, repeated).otherwise(F.lit(True)))
+    return rows.select("ticket_id", F.array(*[F.col(f"_i{i}") for i in range(len(items))]).alias("counts"), "lines")
 
 
 def pivot_unrepeated(rows: DataFrame, items) -> DataFrame:
@@ -57,11 +59,12 @@ def pivot_unrepeated(rows: DataFrame, items) -> DataFrame:
     """
     pair = F.concat(F.lit("ticket "), F.coalesce(F.col("ticket_id").cast("string"), F.lit("null")),
                     F.lit(" has the item '"), F.col("item_name"), F.lit("' more than once"))
-    single = F.when((F.col("n") > 1) & F.col("item_name").isNotNull(), F.raise_error(pair)).otherwise(F.col("item_count"))
+    # A filter stays in the plan whichever columns are read afterwards.
+    single = F.when((F.col("n") > 1) & F.col("item_name").isNotNull(), F.raise_error(pair)).otherwise(F.lit(True))
     # Both groupings use this one exchange.
     per_item = (rows.repartition("ticket_id").groupBy("ticket_id", "item_name")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("item_count").alias("item_count"))
-                .select("ticket_id", "item_name", single.alias("item_count")))
+                .filter(single))
     entry = F.when(F.col("item_name").isNotNull(), F.struct("item_name", "item_count"))
     names = F.array(*[F.lit(name) for name in items]).cast("array<string>")
     found = per_item.groupBy("ticket_id").agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
@@ -94,6 +97,13 @@ def hour_of_day(ts: Column | str) -> Column:
     return F.hour(c).cast("int")
 
 
+def store_position(location: Column | str, stores) -> Column:
+    """Position of ``location`` among the store codes, from 0; null for any other value."""
+    loc = F.col(location) if isinstance(location, str) else location
+    place = F.array_position(F.array(*[F.lit(c) for c in stores]).cast("array<string>"), loc)
+    return F.when(place > 0, place - 1).cast("int")
+
+
 def store_flags(location: Column | str, stores) -> Column:
     """Array of 0/1 ints, one per store code, 1 at ``location``; null flags for a null location."""
     loc = F.col(location) if isinstance(location, str) else location
@@ -135,8 +145,12 @@ def ticket_rows(clean: DataFrame, items) -> DataFrame:
 
 def layout_features(rows: DataFrame, stores) -> DataFrame:
     """Add store flags and the feature vector to (key, counts, hour) rows, for the given stores."""
-    flags = store_flags("location", stores)
-    return rows.select(*HEADER_KEY, "counts", "hour", flags.alias("store_flags")).withColumn(
+    return add_vectors(rows.select(*HEADER_KEY, "counts", "hour"), stores)
+
+
+def add_vectors(rows: DataFrame, stores) -> DataFrame:
+    """``rows`` with ``store_flags`` and ``features``."""
+    return rows.withColumn("store_flags", store_flags("location", stores)).withColumn(
         "features", F.concat(F.transform("counts", lambda v: v.cast("double")),
                              F.array(F.col("hour").cast("double")),
                              F.transform("store_flags", lambda v: v.cast("double"))))

@@ -17,6 +17,9 @@ test / all subsets of a split, the restarts of a seeded fit) advance
 together: every pass serves all fits still running, so a sweep costs the
 scans of its slowest fit rather than the sum over fits.
 
+Vectors are read in compact form, each different one once with the number
+of its rows (see ``vectors``).
+
 The JVM-side labelling adds squared differences in feature order.  The
 passes rank centres with one matrix product, then re-score near-ties (and
 each row's own distance) with that same ordered sum, so both sides give
@@ -30,10 +33,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.operators.vectors import (Layout, VectorBatch, distinct_vectors, input_columns, read_vectors,
+                                          squared_distance)
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Pseudo positions of the per-cluster statistics in the partial-sum rows.
@@ -74,111 +80,31 @@ class KMeansResult:
         return int(self.centres.shape[0])
 
 
-def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, added feature by feature in order (matches the JVM sum)."""
-    d = np.zeros((x.shape[0], centres.shape[0]))
-    for j in range(x.shape[1]):
-        diff = x[:, j:j + 1] - centres[None, :, j]
-        d += diff * diff
-    return d
-
-
-def _fast_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances through one matrix product (rounding differs from the ordered sum)."""
-    d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
-    return np.maximum(d, 0.0)
-
-
 # Rows whose two nearest centres are closer than this share of the distance
 # scale are re-scored with the ordered sum.  The matrix-product rounding
 # error is about 1e-14 of the scale, so this leaves a wide margin.
 _TIE_MARGIN = 1e-9
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray, fast: np.ndarray | None = None) -> np.ndarray:
+def _nearest(x: VectorBatch, centres: np.ndarray, fast: np.ndarray | None = None) -> np.ndarray:
     """Index of the nearest centre exactly as the ordered sum ranks it, ties to the lowest.
 
     The matrix-product distances decide every row whose best two centres are
     clearly apart; the remaining near-ties are re-scored with the ordered sum.
     """
-    k = centres.shape[0]
-    if k == 1:
-        return np.zeros(x.shape[0], dtype=np.int64)
-    d = _fast_distances(x, centres) if fast is None else fast
+    if centres.shape[0] == 1:
+        return np.zeros(len(x), dtype=np.int64)
+    d = x.fast_distances(centres) if fast is None else fast
     two = np.partition(d, 1, axis=1)[:, :2]
-    scale = (x * x).sum(axis=1) + float((centres * centres).sum(axis=1).max()) + 1.0
+    scale = (x.leading ** 2).sum(axis=1) + float((centres * centres).sum(axis=1).max()) + 2.0
     labels = np.argmin(d, axis=1)
     near_tie = (two[:, 1] - two[:, 0]) <= _TIE_MARGIN * scale
     if near_tie.any():
-        labels[near_tie] = np.argmin(_distances(x[near_tie], centres), axis=1)
+        labels[near_tie] = np.argmin(x.pick(near_tie).distances(centres), axis=1)
     return labels
 
 
-def _distance_to(x: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Ordered-sum squared distance of each row to its own centre."""
-    diff = x - centres[labels]
-    acc = np.zeros(x.shape[0])
-    for j in range(x.shape[1]):
-        acc += diff[:, j] * diff[:, j]
-    return acc
-
-
-@dataclass(frozen=True)
-class OneHotLayout:
-    """Feature vectors sent to Python as a dense head plus the index of a one-hot tail.
-
-    ``dense`` is an array<double> column with the leading values; ``hot`` an
-    int column with the position of the single 1 in a trailing block of
-    ``block`` zeros and ones (null or negative: no 1).  The full vectors are
-    rebuilt exactly in NumPy, so a pass moves a fraction of the data.
-    """
-
-    dense: str
-    hot: str
-    block: int
-
-    @property
-    def columns(self) -> list[str]:
-        return [self.dense, self.hot]
-
-
-def input_columns(features_col) -> list[str]:
-    return features_col.columns if isinstance(features_col, OneHotLayout) else [features_col]
-
-
-def _features_matrix(batch: pa.RecordBatch, col, width: int) -> np.ndarray:
-    if isinstance(col, OneHotLayout):
-        n = batch.num_rows
-        if n == 0:
-            return np.zeros((0, width))
-        head = width - col.block
-        x = np.zeros((n, width))
-        dense = batch.column(batch.schema.get_field_index(col.dense)).flatten().to_numpy(zero_copy_only=False)
-        if dense.shape[0] != n * head:
-            raise ValueError(f"dense feature parts must all have length {head}")
-        x[:, :head] = dense.reshape(n, head)
-        hot = batch.column(batch.schema.get_field_index(col.hot)).fill_null(-1).to_numpy(zero_copy_only=False)
-        rows = np.nonzero(hot >= 0)[0]
-        x[rows, head + hot[rows].astype(np.int64)] = 1.0
-        return x
-    arr = batch.column(batch.schema.get_field_index(col))
-    n = batch.num_rows
-    if n == 0:
-        return np.zeros((0, width))
-    values = arr.flatten().to_numpy(zero_copy_only=False)
-    if values.shape[0] != n * width:
-        raise ValueError(f"feature vectors must all have length {width}")
-    return values.astype(np.float64, copy=False).reshape(n, width)
-
-
-def _cluster_sums(x: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Per-cluster feature sums as one (k x n) @ (n x d) product."""
-    onehot = np.zeros((k, x.shape[0]))
-    onehot[labels, np.arange(x.shape[0])] = 1.0
-    return onehot @ x
-
-
-def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None):
+def _lloyd_partials(plan, width: int, features_col: str | Layout, subset_col: str | None):
     """Build the per-partition function of one pass.
 
     ``plan`` maps fit id -> (subset value or None, label centres,
@@ -207,26 +133,24 @@ def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None)
     def run(batches):
         acc = {}
         for batch in batches:
-            x_all = _features_matrix(batch, features_col, width)
-            if x_all.shape[0] == 0:
-                continue
+            x_all = read_vectors(batch, features_col, width)
             for value, (c_all, offsets, prev_blocks, dist_blocks) in stacked.items():
-                x = x_all if value is None else x_all[_subset_mask(batch, subset_col, value)]
-                if x.shape[0] == 0:
+                x = x_all if value is None else x_all.pick(_subset_mask(batch, subset_col, value))
+                if not len(x):
                     continue
-                d_all = _fast_distances(x, c_all)
+                d_all = x.fast_distances(c_all)
                 prev = {f: _nearest(x, c) for f, c in prev_blocks}
                 dist = {f: c for f, c in dist_blocks}
                 for fit, (lo, hi) in offsets.items():
                     k = hi - lo
                     centres = c_all[lo:hi]
                     labels = _nearest(x, centres, d_all[:, lo:hi])
-                    dmin = _distance_to(x, dist.get(fit, centres), labels)
-                    counts = np.bincount(labels, minlength=k).astype(np.float64)
-                    sums = _cluster_sums(x, labels, k)
-                    sse = np.bincount(labels, weights=dmin, minlength=k)
+                    dmin = x.distance_to(dist.get(fit, centres), labels)
+                    counts = np.bincount(labels, weights=x.weight, minlength=k)
+                    sums = x.sums(labels, k)
+                    sse = np.bincount(labels, weights=dmin * x.weight, minlength=k)
                     if fit in prev:
-                        changed = np.bincount(labels, weights=(prev[fit] != labels).astype(np.float64),
+                        changed = np.bincount(labels, weights=(prev[fit] != labels) * x.weight,
                                               minlength=k)
                     else:
                         changed = np.zeros(k)
@@ -255,7 +179,7 @@ def _lloyd_partials(plan, width: int, features_col: str, subset_col: str | None)
     return run
 
 
-def lloyd_pass(base: DataFrame, plan: dict, width: int, features_col: str = "features",
+def lloyd_pass(base: DataFrame, plan: dict, width: int, features_col: str | Layout = "features",
                subset_col: str | None = None) -> dict:
     """Run one pass; return fit -> (counts k, sums k x width, sse k, changed k)."""
     cols = input_columns(features_col) + ([subset_col] if subset_col else [])
@@ -288,7 +212,7 @@ def _update(centres: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.nda
 
 
 def lloyd(base: DataFrame, fits: dict, width: int, max_iter: int = 300,
-          features_col: str = "features", subset_col: str | None = None, stop: str = "labels") -> dict:
+          features_col: str | Layout = "features", subset_col: str | None = None, stop: str = "labels") -> dict:
     """Run Lloyd iterations for several fits at once.
 
     Each fit assigns every row to its nearest centre (ties to the lowest
@@ -349,20 +273,20 @@ def silhouette_sums(base: DataFrame, fits: dict, width: int, features_col="featu
     def sums(batches):
         totals = {f: np.zeros((fit.k, 2)) for f, fit in fits.items()}
         for batch in batches:
-            x = _features_matrix(batch, features_col, width)
+            x = read_vectors(batch, features_col, width)
             rows = np.arange(len(x))
             for f, fit in fits.items():
                 labels = _nearest(x, fit.assign_centres)
                 size = np.where(fit.tickets > 0, fit.tickets, np.nan)
-                mean = _distances(x, fit.centres) + fit.sse / size
+                mean = x.distances(fit.centres) + fit.sse / size
                 own = mean[rows, labels] * fit.tickets[labels] / np.maximum(fit.tickets[labels] - 1, 1)
                 mean[rows, labels] = np.inf
                 other = np.where(np.isnan(mean), np.inf, mean).min(1)
                 most = np.maximum(own, other)
                 real = (fit.tickets[labels] > 1) & np.isfinite(most) & (most > 0)
                 value = np.where(real, other - own, 0.0) / np.where(real, most, 1.0)
-                totals[f] += np.column_stack([np.bincount(labels, minlength=fit.k),
-                                              np.bincount(labels, value, minlength=fit.k)])
+                totals[f] += np.column_stack([np.bincount(labels, x.weight, minlength=fit.k),
+                                              np.bincount(labels, value * x.weight, minlength=fit.k)])
         found = [(f, j, int(n), total) for f, t in totals.items() for j, (n, total) in enumerate(t) if n]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 4,
@@ -373,46 +297,25 @@ def silhouette_sums(base: DataFrame, fits: dict, width: int, features_col="featu
     return parts.groupBy("fit", "cluster").agg(F.sum("tickets").alias("tickets"), F.sum("total").alias("total"))
 
 
-def first_distinct_rows(base: DataFrame, order_cols, count: int, features_col: str = "features") -> np.ndarray:
+def first_distinct_rows(base: DataFrame, order_cols, count: int, features_col: str | Layout = "features") -> np.ndarray:
     """The first ``count`` pairwise distinct feature vectors in ``order_cols`` order.
 
     Every vector is represented by its first row, so only ``count`` rows
     reach the driver, however many rows are equal.
     """
-    firsts = (base.groupBy(F.col(features_col).alias("vector"))
-              .agg(F.min(F.struct(*order_cols)).alias("first")))
-    rows = firsts.orderBy("first").select("vector").limit(count).collect()
-    if len(rows) < count:
-        raise ValueError(f"only {len(rows)} distinct feature vectors; cannot start {count} clusters")
-    return np.asarray([r[0] for r in rows], dtype=np.float64)
+    vectors, layout = distinct_vectors(base, features_col, order_cols)
+    rows = vectors.orderBy("first").limit(count).select(*layout.columns).toArrow()
+    if rows.num_rows < count:
+        raise ValueError(f"only {rows.num_rows} distinct feature vectors; cannot start {count} clusters")
+    batch = rows.combine_chunks().to_batches()[0]
+    width = layout.block + sum(len(column[0]) if pa.types.is_list(column.type) else 1
+                               for column in map(batch.column, layout.leading))
+    return read_vectors(batch, layout, width).full()
 
 
 # ---------------------------------------------------------------------------
 # JVM-side scoring against fixed centres.
 
-# Up to this many features a distance is written out as plain arithmetic,
-# which whole-stage code generation compiles; wider vectors use a fold.
-_INLINE_DISTANCE_WIDTH = 256
-
-
-def squared_distance(features: Column, centre) -> Column:
-    """Sum of squared differences, added left to right in feature order.
-
-    Starting from the first term, ``((t0 + t1) + t2) + ...`` adds in the same
-    order as the NumPy passes, so both give the same bits.
-    """
-    if len(centre) <= _INLINE_DISTANCE_WIDTH:
-        total = None
-        for j, v in enumerate(centre):
-            diff = F.element_at(features, j + 1) - F.lit(float(v))
-            term = diff * diff
-            total = term if total is None else total + term
-        return total if total is not None else F.lit(0.0)
-    c = F.array(*[F.lit(float(v)) for v in centre])
-    sq = F.zip_with(features, c, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v)
-
-
 def _argmin(cols: list[str]) -> Column:
     """Index of the smallest column value, ties to the lowest index."""
     if len(cols) == 1:
@@ -424,7 +327,7 @@ def _argmin(cols: list[str]) -> Column:
     return label
 
 
-def assign(df: DataFrame, assign_centres, centres=None, features_col: str = "features",
+def assign(df: DataFrame, assign_centres, centres=None, features_col: str | Layout = "features",
            label_col: str = "predict_cluster_kmeans", distance_col: str = "distance",
            squared_col: str | None = None) -> DataFrame:
     """Add the nearest-centre label and the Euclidean distance to that cluster's final centre.
@@ -433,16 +336,15 @@ def assign(df: DataFrame, assign_centres, centres=None, features_col: str = "fea
     label and distance expressions stay small.
     """
     centres = assign_centres if centres is None else centres
-    f = F.col(features_col)
     k = len(assign_centres)
     d_cols = [f"_kd{j}" for j in range(k)]
-    out = df.select("*", *[squared_distance(f, c).alias(n) for n, c in zip(d_cols, assign_centres)])
+    out = df.select("*", *[squared_distance(features_col, c).alias(n) for n, c in zip(d_cols, assign_centres)])
     out = out.withColumn(label_col, _argmin(d_cols).cast("int"))
     same = np.array_equal(np.asarray(centres), np.asarray(assign_centres))
     f_cols = d_cols
     if not same:
         f_cols = [f"_kf{j}" for j in range(k)]
-        out = out.select("*", *[squared_distance(f, c).alias(n) for n, c in zip(f_cols, centres)])
+        out = out.select("*", *[squared_distance(features_col, c).alias(n) for n, c in zip(f_cols, centres)])
     sq = F.col(f_cols[-1])
     for j in range(k - 2, -1, -1):
         sq = F.when(F.col(label_col) == j, F.col(f_cols[j])).otherwise(sq)
@@ -469,7 +371,7 @@ def renumbered(result: KMeansResult) -> KMeansResult:
                         result.sse[inv], result.iterations, result.converged)
 
 
-def closed_form_inertia(base: DataFrame, width: int, features_col: str = "features") -> float:
+def closed_form_inertia(base: DataFrame, width: int, features_col: str | Layout = "features") -> float:
     """k = 1 inertia: sum over positions of n times the population variance."""
     aggs = [F.var_pop(F.element_at(features_col, j + 1)) for j in range(width)]
     row = base.agg(F.count(F.lit(1)).alias("n"), *aggs).collect()[0]
@@ -503,64 +405,74 @@ def _stack_by_subset(cands):
     return out
 
 
-def _seed_round(cands, phis, oversample, width: int, features_col: str, subset_col, seed: int):
-    """Per partition: D^2 sampling for every restart, plus each restart's cost for the next round.
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _vector_hash(x: VectorBatch) -> np.ndarray:
+    h = _mix(x.hot.astype(np.uint64))
+    for j in range(x.leading.shape[1]):
+        h = _mix(h * np.uint64(3) + np.ascontiguousarray(x.leading[:, j] + 0.0).view(np.uint64))
+    return h
 
-    ``cands`` maps restart -> (subset value or None, candidate centres);
-    ``phis`` the restarts' costs, the sampling normaliser.  Emits sampled
-    rows (restart, features) and cost rows (restart, cost) - the cost being
-    that against the candidates of this round.
+
+def _draw(cands, take: dict, width: int, features_col: str | Layout, subset_col, stream: int):
+    """Per partition: the vectors that each restart may draw, with the key that decides.
+
+    A vector's key is an exponential variable over its rows times their squared
+    distance to the restart's candidates; the least keys of all partitions are a
+    draw without replacement in proportion to that product. The variable comes from a
+    hash of the vector, so the draw is the same however rows are dealt to tasks.
     """
     stacked = _stack_by_subset(cands)
 
     def run(batches):
-        picked_r, picked_x, cost = [], [], {r: 0.0 for r in cands}
-        for b_index, batch in enumerate(batches):
-            x_all = _features_matrix(batch, features_col, width)
-            if x_all.shape[0] == 0:
-                continue
-            rng = np.random.default_rng([seed, b_index, x_all.shape[0],
-                                         int(abs(x_all[:, 0].sum()) * 1000) % (2 ** 31)])
+        drawn = {r: (np.zeros(0), np.zeros((0, width))) for r in cands}
+        for batch in batches:
+            x_all = read_vectors(batch, features_col, width)
             for value, (c_all, spans) in stacked.items():
-                x = x_all if value is None else x_all[_subset_mask(batch, subset_col, value)]
-                if x.shape[0] == 0:
+                x = x_all if value is None else x_all.pick(_subset_mask(batch, subset_col, value))
+                if not len(x):
                     continue
-                d_all = _fast_distances(x, c_all)
+                d_all, hashes = x.fast_distances(c_all), _vector_hash(x)
                 for r, lo, hi in spans:
-                    d = d_all[:, lo:hi].min(axis=1)
-                    cost[r] += float(d.sum())
-                    phi = phis.get(r)
-                    if not phi or phi <= 0:
-                        continue
-                    chosen = np.nonzero(rng.random(x.shape[0]) < np.minimum(1.0, oversample[r] * d / phi))[0]
-                    picked_r.extend([r] * len(chosen))
-                    picked_x.extend(x[chosen].tolist())
-        rs = picked_r + list(cost)
-        xs = picked_x + [None] * len(cost)
-        cs = [None] * len(picked_r) + [cost[r] for r in cost]
-        yield pa.RecordBatch.from_arrays([pa.array(rs, pa.int32()), pa.array(xs, pa.list_(pa.float64())),
-                                          pa.array(cs, pa.float64())], names=["restart", "x", "cost"])
+                    d = d_all[:, lo:hi].min(axis=1) if hi > lo else np.ones(len(x))
+                    bits = _mix(hashes ^ _mix(np.array([stream * 1_000_003 + r], dtype=np.uint64)))
+                    chance = ((bits >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
+                    far = np.flatnonzero(d > 1e-9)
+                    keys = -np.log(chance[far]) / (d[far] * x.weight[far])
+                    least = np.argsort(keys, kind="stable")[:take[r]]
+                    keys = np.concatenate([drawn[r][0], keys[least]])
+                    rows = np.concatenate([drawn[r][1], x.pick(far[least]).full()])
+                    least = np.argsort(keys, kind="stable")[:take[r]]
+                    drawn[r] = keys[least], rows[least]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r for r, (keys, _) in drawn.items() for _ in keys], pa.int32()),
+             pa.array([k for keys, _ in drawn.values() for k in keys.tolist()], pa.float64()),
+             pa.array([x for _, rows in drawn.values() for x in rows.tolist()], pa.list_(pa.float64()))],
+            names=["restart", "key", "x"])
 
     return run
 
 
-def _candidate_weights(cands, width: int, features_col: str, subset_col):
+def _candidate_weights(cands, width: int, features_col: str | Layout, subset_col):
     """Per partition: rows nearest each candidate, per restart (long form)."""
     stacked = _stack_by_subset(cands)
 
     def run(batches):
         weights = {r: np.zeros(c.shape[0]) for r, (_, c) in cands.items()}
         for batch in batches:
-            x_all = _features_matrix(batch, features_col, width)
-            if x_all.shape[0] == 0:
-                continue
+            x_all = read_vectors(batch, features_col, width)
             for value, (c_all, spans) in stacked.items():
-                x = x_all if value is None else x_all[_subset_mask(batch, subset_col, value)]
-                if x.shape[0] == 0:
+                x = x_all if value is None else x_all.pick(_subset_mask(batch, subset_col, value))
+                if not len(x):
                     continue
-                d_all = _fast_distances(x, c_all)
+                d_all = x.fast_distances(c_all)
                 for r, lo, hi in spans:
-                    weights[r] += np.bincount(np.argmin(d_all[:, lo:hi], axis=1), minlength=hi - lo)
+                    weights[r] += np.bincount(_nearest(x, c_all[lo:hi], d_all[:, lo:hi]), x.weight, hi - lo)
         rs, idx, vals = [], [], []
         for r, w in weights.items():
             rs.extend([r] * len(w))
@@ -572,23 +484,27 @@ def _candidate_weights(cands, width: int, features_col: str, subset_col):
     return run
 
 
+def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return ((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2)
+
+
 def _local_kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator,
                      iters: int = 30) -> np.ndarray:
     """Weighted k-means++ then weighted Lloyd on the small candidate set."""
     n = points.shape[0]
     w0 = weights / weights.sum()
     centres = [points[rng.choice(n, p=w0)]]
-    d = _distances(points, np.asarray(centres)).min(axis=1)
+    d = _gaps(points, np.asarray(centres)).min(axis=1)
     while len(centres) < k:
         w = weights * d
         if w.sum() <= 0:
             break
         nxt = rng.choice(n, p=w / w.sum())
         centres.append(points[nxt])
-        d = np.minimum(d, _distances(points, points[nxt][None, :])[:, 0])
+        d = np.minimum(d, _gaps(points, points[nxt][None, :])[:, 0])
     c = np.asarray(centres)
     for _ in range(iters):
-        lab = np.argmin(_distances(points, c), axis=1)
+        lab = np.argmin(_gaps(points, c), axis=1)
         new = c.copy()
         for j in range(c.shape[0]):
             m = lab == j
@@ -601,53 +517,41 @@ def _local_kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.ra
 
 
 def seeded_starts(base: DataFrame, specs: dict, width: int, n_init: int = 10, seed: int = 0, rounds: int = 2,
-                  features_col: str = "features", subset_col: str | None = None) -> dict:
+                  features_col: str | Layout = "features", subset_col: str | None = None) -> dict:
     """k-means|| starts for many fits at once.
 
     ``specs`` maps a fit key to (k, subset value or None).  Each of the
     ``n_init`` restarts of each fit starts from one random row of its
-    subset; each round then scans the rows once for all restarts, sampling
-    about 2k rows per restart with probability proportional to their
-    squared distance to the restart's candidates.  The candidates, weighted
-    by the rows nearest to them, are reduced to k centres with weighted
-    k-means++ on the driver, which never holds more than O(k x rounds)
-    rows per restart.  Returns (key, restart) -> (k, subset value, centres).
+    subset; each round then scans the rows once for all restarts and draws 2k
+    of them per restart, in proportion to their squared distance to the
+    restart's candidates.  The candidates, weighted by the rows nearest to
+    them, are reduced to k centres with weighted k-means++ on the driver,
+    which never holds more than O(k x rounds) rows per restart.  The same seed
+    gives the same starts however the rows are partitioned.  ``base`` must hold
+    each vector once (see ``distinct_vectors``).  Returns (key, restart) ->
+    (k, subset value, centres).
     """
     restarts = {}
     for key, (k, value) in specs.items():
         for r in range(n_init):
             restarts[len(restarts)] = (key, r, k, value)
-    firsts = {}
-    for value in {v for (_, _, _, v) in restarts.values()}:
-        rows = base if value is None else base.where(F.col(subset_col) == F.lit(value))
-        need = sum(1 for (_, _, _, v) in restarts.values() if v == value)
-        picked = (rows.select(*input_columns(features_col), F.rand(seed).alias("_r")).orderBy("_r").limit(need)
-                  .drop("_r").toArrow())
-        if picked.num_rows == 0:
-            raise ValueError("no rows to cluster")
-        batch = picked.combine_chunks().to_batches()[0]
-        firsts[value] = list(_features_matrix(batch, features_col, width))
-    cands, used = {}, {}
-    for rid, (_, _, _, value) in restarts.items():
-        i = used.get(value, 0)
-        used[value] = i + 1
-        cands[rid] = (value, firsts[value][i % len(firsts[value])][None, :])
-    oversample = {rid: 2.0 * k for rid, (_, _, k, _) in restarts.items()}
+    cands = {rid: (value, np.zeros((0, width))) for rid, (_, _, _, value) in restarts.items()}
     cols = input_columns(features_col) + ([subset_col] if subset_col else [])
-    phis: dict = {}
+    by_key = Window.partitionBy("restart").orderBy("key", "x")
     for rnd in range(rounds + 1):
-        round_fn = _seed_round(cands, phis if rnd else {}, oversample, width, features_col,
-                               subset_col, seed * 7919 + rnd)
-        out = base.select(*cols).mapInArrow(round_fn, "restart int, x array<double>, cost double")
-        rows = out.groupBy("restart").agg(F.sum("cost").alias("cost"),
-                                          F.collect_list("x").alias("xs")).collect()
-        new_phis = {}
+        take = {rid: 2 * k if rnd else 1 for rid, (_, _, k, _) in restarts.items()}
+        rows = (base.select(*cols).mapInArrow(_draw(cands, take, width, features_col, subset_col, seed * 7919 + rnd),
+                                              "restart int, key double, x array<double>")
+                .withColumn("place", F.row_number().over(by_key)).filter(F.col("place") <= max(take.values()))
+                .orderBy("restart", "place").collect())
+        drawn: dict = {}
         for row in rows:
-            new_phis[row["restart"]] = row["cost"] or 0.0
-            if rnd and row["xs"]:
-                value, c = cands[row["restart"]]
-                cands[row["restart"]] = (value, np.vstack([c, np.asarray(row["xs"], dtype=np.float64)]))
-        phis = new_phis
+            if row["place"] <= take[row["restart"]]:
+                drawn.setdefault(row["restart"], []).append(row["x"])
+        if not rnd and len(drawn) < len(restarts):
+            raise ValueError("no rows to cluster")
+        for rid, found in drawn.items():
+            cands[rid] = (cands[rid][0], np.vstack([cands[rid][1], np.asarray(found, dtype=np.float64)]))
     wrows = (base.select(*cols).mapInArrow(_candidate_weights(cands, width, features_col, subset_col),
                                            "restart int, idx int, value double")
              .groupBy("restart", "idx").agg(F.sum("value").alias("value")).collect())
@@ -663,15 +567,20 @@ def seeded_starts(base: DataFrame, specs: dict, width: int, n_init: int = 10, se
 
 
 def fit_best_of_many(base: DataFrame, specs: dict, width: int, n_init: int = 10, seed: int = 0,
-                     max_iter: int = 300, features_col: str = "features",
+                     max_iter: int = 300, features_col: str | Layout = "features",
                      subset_col: str | None = None) -> dict:
     """Best of ``n_init`` seeded fits by inertia for every fit key, run to a fixed point, renumbered.
 
     All restarts of all keys are seeded together and iterate together, so
     the whole sweep costs about ``rounds + 2`` seeding scans plus the Lloyd
-    scans of its slowest restart.
+    scans of its slowest restart.  Equal rows are read once.  A fit in which
+    a cluster ended without rows is taken only if no other restart has one with rows in all.
     """
-    starts = seeded_starts(base, specs, width, n_init, seed, features_col=features_col, subset_col=subset_col)
+    vectors = base
+    if not (isinstance(features_col, Layout) and features_col.weight):
+        vectors, features_col = distinct_vectors(base, features_col, subset=subset_col)
+        vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    starts = seeded_starts(vectors, specs, width, n_init, seed, features_col=features_col, subset_col=subset_col)
     ids = {}
     fits = {}
     for (key, r), (k, value, centres) in starts.items():
@@ -680,11 +589,17 @@ def fit_best_of_many(base: DataFrame, specs: dict, width: int, n_init: int = 10,
         fid = len(ids)
         ids[fid] = key
         fits[fid] = FitSpec(centres, value)
-    results = lloyd(base, fits, width, max_iter, features_col, subset_col, stop="centres")
+    results = lloyd(vectors, fits, width, max_iter, features_col, subset_col, stop="centres")
+    if vectors is not base:
+        vectors.unpersist()
+
+    def rank(fit: KMeansResult) -> tuple:
+        return bool((fit.tickets == 0).any()), fit.inertia, fit.iterations
+
     best: dict = {}
     for fid, res in results.items():
         key = ids[fid]
-        if key not in best or (res.inertia, res.iterations) < (best[key].inertia, best[key].iterations):
+        if key not in best or rank(res) < rank(best[key]):
             best[key] = res
     missing = set(specs) - set(best)
     if missing:
@@ -693,6 +608,6 @@ def fit_best_of_many(base: DataFrame, specs: dict, width: int, n_init: int = 10,
 
 
 def fit_best_of(base: DataFrame, k: int, width: int, n_init: int = 10, seed: int = 0,
-                max_iter: int = 300, features_col: str = "features") -> KMeansResult:
+                max_iter: int = 300, features_col: str | Layout = "features") -> KMeansResult:
     """Best of ``n_init`` seeded k-means fits on all rows."""
     return fit_best_of_many(base, {k: (k, None)}, width, n_init, seed, max_iter, features_col)[k]

@@ -10,10 +10,10 @@ from ticketlens.functions.text import normalise_python, service_mode_key
 from ticketlens.operators import kmeans as km
 from ticketlens.operators.features import HEADER_KEY, pivot_items, pivot_unrepeated
 from ticketlens.operators.profiles import shares
-from ticketlens.operators.segmentation import Segmentation, segment
+from ticketlens.operators.segmentation import Segmentation, quoted, segment
 from ticketlens.operators.vocabulary import distinct_vocabulary_list, item_vocabulary_list
 from ticketlens.plans.prepare import Prepared, prepare
-from ticketlens.plans.segment_jobs import LABEL, START_ORDER, Segments
+from ticketlens.plans.segment_jobs import LABEL, Segments, given_start_fits
 from ticketlens.session import persist
 from ticketlens.sources.shared import transactions_view
 
@@ -85,9 +85,7 @@ def item_association_rules(spark: SparkSession, folder: str, min_support: float
 def segment_silhouette(spark: SparkSession, folder: str, ks=range(2, 10)) -> DataFrame:
     """Mean silhouette per segment and overall for several numbers of segments."""
     p = prepare(spark, folder)
-    starts = km.first_distinct_rows(p.features, START_ORDER, max(ks))
-    fits = km.lloyd(p.features, {k: km.FitSpec(starts[:k]) for k in ks}, p.space.width, features_col=p.layout)
-    sums = km.silhouette_sums(p.features, fits, p.space.width, p.layout).withColumnRenamed("fit", "k")
+    sums = km.silhouette_sums(p.vectors, given_start_fits(p, ks), p.space.width, p.layout).withColumnRenamed("fit", "k")
     same_k = Window.partitionBy("k")
     return sums.select("k", "cluster", "tickets", (F.col("total") / F.col("tickets")).alias("silhouette"),
                        (F.sum("total").over(same_k) / F.sum("tickets").over(same_k)).alias("overall"))
@@ -110,7 +108,7 @@ def chosen_segments(p: Prepared, features: list[str], k: int, rules: dict[str, s
     found = segment(p.features.select(*HEADER_KEY, *[known[name].alias(name) for name in features]), features, k, rules)
     if csv_path:
         columns = ["cluster", *(csv_columns or features)]
-        found.profile.select(*[F.col(f"`{c}`") for c in columns]).write.csv(csv_path, header=True)
+        found.profile.select(*[F.col(quoted(c)) for c in columns]).write.csv(csv_path, header=True)
     return found
 
 
@@ -122,7 +120,7 @@ def segment_chosen_features(spark: SparkSession, folder: str, features: list[str
     rules = rules or {name: "sum" if name in p.space.flag_names else "mean" for name in features}
     found = chosen_segments(p, features, k, rules)
     values = [F.struct(F.lit(i).alias("position"), F.lit(name).alias("feature"), F.lit(rules[name]).alias("rule"),
-                       F.col(f"`{name}`").cast("double").alias("value")) for i, name in enumerate(features)]
+                       F.col(quoted(name)).cast("double").alias("value")) for i, name in enumerate(features)]
     return found.profile.select("cluster", F.inline(F.array(*values)), F.col("rows").alias("tickets"),
                                 F.lit(found.fit.inertia).alias("inertia"))
 

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketlens.operators.cleaning import CheckedLines, check_lines, clean_view, quarantine_view
-from ticketlens.operators.features import ticket_features
-from ticketlens.operators.kmeans import OneHotLayout
+from ticketlens.operators.features import add_vectors, store_position, ticket_rows
+from ticketlens.operators.vectors import Layout, distinct_vectors
 from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
 from ticketlens.session import persist, scratch_path
 from ticketlens.sources.tables import (read_menu_items, read_store_sites, read_ticket_lines,
                                        read_ticket_waits)
 
+START_ORDER = ["ticket_id", "order_timestamp", "location"]
+
 
 @dataclass
 class Prepared:
@@ -55,21 +56,33 @@ class Prepared:
 
     @cached_property
     def features(self) -> DataFrame:
-        """Feature rows, persisted: iterative fits scan them many times.
+        """Feature rows, persisted: several steps scan them.
 
-        Besides the feature columns they carry ``dense`` (item counts and
-        hour) and ``hot`` (the store's flag position), the compact form the
-        fitting passes read (see ``layout``).
+        Kept are the item counts, the hour and ``hot``, the position of the
+        store's flag. The flags and the whole vector are built from these where a
+        step asks for them, so a kept row does not grow with the number of stores.
         """
-        n_dense = len(self.space.items) + 1
-        rows = ticket_features(self.clean, self.space)
-        return persist(rows.withColumn("dense", F.slice("features", 1, n_dense))
-                       .withColumn("hot", (F.array_position("store_flags", F.lit(1)) - F.lit(1)).cast("int")))
+        rows = ticket_rows(self.clean, self.space.items)
+        compact = persist(rows.withColumn("hot", store_position("location", self.space.stores)))
+        return add_vectors(compact, self.space.stores)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The different feature vectors with their number of rows, persisted: what iterative fits scan.
+
+        ``first`` is the first row of each vector in ``START_ORDER``.
+        """
+        return persist(distinct_vectors(self.features, self.row_layout, START_ORDER)[0])
+
+    @property
+    def row_layout(self) -> Layout:
+        """How to read the feature vector of a row of ``features``."""
+        return Layout(("counts", "hour"), "hot", len(self.space.stores))
 
     @property
-    def layout(self) -> OneHotLayout:
-        """How fitting passes read the feature vectors of ``features``."""
-        return OneHotLayout("dense", "hot", len(self.space.stores))
+    def layout(self) -> Layout:
+        """How to read ``vectors``."""
+        return replace(self.row_layout, weight="rows")
 
     def write_checked(self, out: str) -> tuple[DataFrame, DataFrame]:
         """Write the checked lines once, partitioned by status, and read both parts back.

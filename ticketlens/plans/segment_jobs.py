@@ -25,18 +25,19 @@ from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.operators.profiles import group_modes, group_profile, shares
 from ticketlens.operators.segmentation import segment
 from ticketlens.operators.split import train_test_split as add_split
-from ticketlens.plans.prepare import Prepared, job_output, prepare
+from ticketlens.operators.vectors import Layout, distinct_vectors
+from ticketlens.plans.prepare import START_ORDER, Prepared, job_output, prepare
+from ticketlens.session import persist
 from ticketlens.sources.sinks import write_profile_csv, write_rows_csv
 
-START_ORDER = ["ticket_id", "order_timestamp", "location"]
 LABEL = "predict_cluster_kmeans"
 SCORING_CUTOFF = dt.datetime(2026, 8, 1)
 
 
-def given_start_fit(features: DataFrame, width: int, k: int = 3, max_iter: int = 300,
-                    features_col="features") -> km.KMeansResult:
-    start = km.first_distinct_rows(features, START_ORDER, k)
-    return km.lloyd(features, {0: km.FitSpec(start)}, width, max_iter, features_col)[0]
+def given_start_fit(vectors: DataFrame, width: int, layout: Layout, k: int = 3, max_iter: int = 300) -> km.KMeansResult:
+    """Fit from the first ``k`` distinct vectors; ``vectors`` has each once, with its ``first`` row."""
+    start = km.first_distinct_rows(vectors, ["first"], k, layout)
+    return km.lloyd(vectors, {0: km.FitSpec(start)}, width, max_iter, layout)[0]
 
 
 def fit_table(spark: SparkSession, fit: km.KMeansResult) -> DataFrame:
@@ -50,8 +51,8 @@ def fit_table(spark: SparkSession, fit: km.KMeansResult) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def labelled(features: DataFrame, fit: km.KMeansResult, label: str = LABEL) -> DataFrame:
-    return km.assign(features, fit.assign_centres, fit.centres, label_col=label)
+def labelled(features: DataFrame, fit: km.KMeansResult, layout: str | Layout) -> DataFrame:
+    return km.assign(features, fit.assign_centres, fit.centres, layout, LABEL)
 
 
 class Segments:
@@ -60,11 +61,11 @@ class Segments:
     def __init__(self, p: Prepared, k: int = 3):
         self.p = p
         self.k = k
-        self.fit = given_start_fit(p.features, p.space.width, k, features_col=p.layout)
+        self.fit = given_start_fit(p.vectors, p.space.width, p.layout, k)
 
     @property
     def rows(self) -> DataFrame:
-        return labelled(self.p.features, self.fit)
+        return labelled(self.p.features, self.fit, self.p.row_layout)
 
     def with_store(self) -> DataFrame:
         return self.rows.withColumn("store", decode_store("store_flags", self.p.space.stores))
@@ -85,7 +86,7 @@ def kmeans_given_start_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_inertia(spark: SparkSession, folder: str) -> DataFrame:
     s = Segments(prepare(spark, folder))
-    rows = km.assign(s.p.features, s.fit.assign_centres, s.fit.centres, squared_col="_sq")
+    rows = km.assign(s.p.features, s.fit.assign_centres, s.fit.centres, s.p.row_layout, squared_col="_sq")
     return rows.agg(F.sum("_sq").alias("inertia"), F.count(F.lit(1)).alias("rows"))
 
 
@@ -160,9 +161,10 @@ def kmeans_score_tickets(spark: SparkSession, folder: str, cutoff: dt.datetime =
     """Fit on tickets before ``cutoff``; assign every later ticket to the nearest fixed centre."""
     p = prepare(spark, folder)
     train = p.features.where(F.col("order_timestamp") < wall_clock(cutoff))
-    fit = given_start_fit(train, p.space.width, features_col=p.layout)
+    vectors, layout = distinct_vectors(train, p.row_layout, START_ORDER)
+    fit = given_start_fit(persist(vectors), p.space.width, layout)
     scored = p.features.where(F.col("order_timestamp") >= wall_clock(cutoff))
-    return km.assign(scored, fit.centres, label_col="cluster").select(*HEADER_KEY, "cluster", "distance")
+    return km.assign(scored, fit.centres, features_col=p.row_layout, label_col="cluster").select(*HEADER_KEY, "cluster", "distance")
 
 
 # ---------------------------------------------------------------------------
@@ -179,13 +181,13 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return split_features(prepare(spark, folder)).select(*HEADER_KEY, "split")
 
 
-def _split_labelled(base: DataFrame, fits: dict) -> DataFrame:
+def _split_labelled(base: DataFrame, fits: dict, layout: Layout) -> DataFrame:
     """Rows of each subset labelled by that subset's own fit, with a ``split`` column."""
     parts = []
     for name in SPLITS:
         rows = base if name == "all" else base.where(F.col("split") == name)
         fit = fits[name]
-        parts.append(km.assign(rows.drop("split"), fit.assign_centres, fit.centres, label_col=LABEL)
+        parts.append(labelled(rows.drop("split"), fit, layout)
                      .withColumn("split", F.lit(name)))
     out = parts[0]
     for part in parts[1:]:
@@ -193,24 +195,29 @@ def _split_labelled(base: DataFrame, fits: dict) -> DataFrame:
     return out
 
 
+def _split_vectors(p: Prepared, base: DataFrame) -> DataFrame:
+    """The different vectors of each subset with their number of rows."""
+    return persist(distinct_vectors(base, p.row_layout, START_ORDER, "split")[0])
+
+
 def split_given_start_fits(p: Prepared, base: DataFrame, k: int = 3) -> dict:
-    specs = {}
+    vectors, specs = _split_vectors(p, base), {}
     for i, name in enumerate(SPLITS):
-        rows = base if name == "all" else base.where(F.col("split") == name)
-        specs[i] = km.FitSpec(km.first_distinct_rows(rows, START_ORDER, k), None if name == "all" else name)
-    results = km.lloyd(base, specs, p.space.width, features_col=p.layout, subset_col="split")
+        rows = vectors if name == "all" else vectors.where(F.col("split") == name)
+        specs[i] = km.FitSpec(km.first_distinct_rows(rows, ["first"], k, p.layout), None if name == "all" else name)
+    results = km.lloyd(vectors, specs, p.space.width, features_col=p.layout, subset_col="split")
     return {name: results[i] for i, name in enumerate(SPLITS)}
 
 
 def split_seeded_fits(p: Prepared, base: DataFrame, k: int = 3, n_init: int = 10, seed: int = 0) -> dict:
     """Three independent seeded fits, one per subset, seeded and iterated together."""
     specs = {name: (k, None if name == "all" else name) for name in SPLITS}
-    return km.fit_best_of_many(base, specs, p.space.width, n_init=n_init, seed=seed, features_col=p.layout,
-                               subset_col="split")
+    return km.fit_best_of_many(_split_vectors(p, base), specs, p.space.width, n_init=n_init, seed=seed,
+                               features_col=p.layout, subset_col="split")
 
 
 def _split_profiles(p: Prepared, fits: dict, base: DataFrame) -> DataFrame:
-    prof = group_profile(_split_labelled(base, fits), ["split", LABEL], p.space, group_alias="cluster")
+    prof = group_profile(_split_labelled(base, fits, p.row_layout), ["split", LABEL], p.space, group_alias="cluster")
     return prof.select("cluster", "tickets", "item_means", "hour_mean", "store_tickets", "split")
 
 
@@ -259,26 +266,30 @@ def train_test_profile_gap(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Elbow curves.
 
+def given_start_fits(p: Prepared, ks) -> dict[int, km.KMeansResult]:
+    """Fixed-start fits for several numbers of segments, all in the same passes."""
+    starts = km.first_distinct_rows(p.vectors, ["first"], max(ks), p.layout)
+    return km.lloyd(p.vectors, {k: km.FitSpec(starts[:k]) for k in ks}, p.space.width, features_col=p.layout)
+
+
 def elbow_given_starts(spark: SparkSession, folder: str, ks=range(1, 10)) -> DataFrame:
     p = prepare(spark, folder)
     ks = list(ks)
-    starts = km.first_distinct_rows(p.features, START_ORDER, max(ks))
-    fits = km.lloyd(p.features, {k: km.FitSpec(starts[:k]) for k in ks}, p.space.width, features_col=p.layout)
-    closed = km.closed_form_inertia(p.features, p.space.width) if 1 in ks else None
-    rows = [(k, closed if k == 1 else fits[k].inertia, fits[k].iterations) for k in ks]
+    fits = given_start_fits(p, ks)
+    rows = [(k, fits[k].inertia, fits[k].iterations) for k in ks]
     return spark.createDataFrame(rows, "k int, inertia double, iterations int")
 
 
 def seeded_elbow(p: Prepared, ks=range(1, 10), n_init: int = 10, seed: int = 0) -> list:
-    """(k, inertia) of seeded best-of-``n_init`` fits for every k, all fitted together; k = 1 in closed form."""
+    """(k, inertia) of seeded best-of-``n_init`` fits for every k, all fitted together."""
     ks = list(ks)
-    fits = km.fit_best_of_many(p.features, {k: (k, None) for k in ks if k > 1}, p.space.width,
-                               n_init=n_init, seed=seed, features_col=p.layout)
-    return [(k, km.closed_form_inertia(p.features, p.space.width) if k == 1 else fits[k].inertia) for k in ks]
+    fits = km.fit_best_of_many(p.vectors, {k: (k, None) for k in ks}, p.space.width, n_init=n_init, seed=seed,
+                               features_col=p.layout)
+    return [(k, fits[k].inertia) for k in ks]
 
 
 def elbow_curve(spark: SparkSession, folder: str, ks=range(1, 10), n_init: int = 10, seed: int = 0) -> DataFrame:
-    """Inertia of seeded best-of-``n_init`` fits for each k; k = 1 in closed form."""
+    """Inertia of seeded best-of-``n_init`` fits for each k."""
     return spark.createDataFrame(seeded_elbow(prepare(spark, folder), ks, n_init, seed), "k int, inertia double")
 
 
@@ -286,8 +297,8 @@ def elbow_curve(spark: SparkSession, folder: str, ks=range(1, 10), n_init: int =
 # Seeded segmentation (the original analysis' main job).
 
 def seeded_segments(p: Prepared, k: int = 3, n_init: int = 10, seed: int = 0):
-    fit = km.fit_best_of(p.features, k, p.space.width, n_init=n_init, seed=seed, features_col=p.layout)
-    return fit, labelled(p.features, fit)
+    fit = km.fit_best_of(p.vectors, k, p.space.width, n_init=n_init, seed=seed, features_col=p.layout)
+    return fit, labelled(p.features, fit, p.row_layout)
 
 
 def kmeans_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators.features import ticket_features
+from ticketlens.operators.features import store_position, ticket_rows
 from ticketlens.operators.profiles import group_profile
+from ticketlens.operators.vectors import Layout, distinct_vectors
 from ticketlens.operators.vocabulary import FeatureSpace, distinct_vocabulary_list
+from ticketlens.plans.prepare import START_ORDER
 from ticketlens.plans.segment_jobs import LABEL, given_start_fit, labelled
 from ticketlens.session import persist
 from ticketlens.sources.shared import transactions_view
@@ -23,10 +25,12 @@ def shared_segment_profile(spark: SparkSession, folder: str, k: int = 3) -> Data
     space = FeatureSpace(tuple(distinct_vocabulary_list(tx, "item_name")),
                          tuple(distinct_vocabulary_list(tx, "location")))
     # A header without an order time or a store has no place in the feature space.
-    rows = ticket_features(tx, space)
-    features = persist(rows.where(F.forall("features", lambda x: x.isNotNull()) & F.col("location").isNotNull()))
-    fit = given_start_fit(features, space.width, k)
-    return group_profile(labelled(features, fit), LABEL, space, group_alias="cluster")
+    rows = ticket_rows(tx, space.items).withColumn("hot", store_position("location", space.stores))
+    features = persist(rows.where("hour is not null and hot is not null and forall(counts, x -> x is not null)"))
+    layout = Layout(("counts", "hour"), "hot", len(space.stores))
+    vectors, weighted = distinct_vectors(features, layout, START_ORDER)
+    fit = given_start_fit(persist(vectors), space.width, weighted, k)
+    return group_profile(labelled(features, fit, layout), LABEL, space, group_alias="cluster")
 
 
 # Reference SQL (DuckDB) for the transactions view, used by the tests.

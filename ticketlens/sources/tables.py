@@ -1,18 +1,22 @@
 """Table scans with declared schemas.
 
 Every scan names its columns and types up front instead of inferring
-them.  Before the scan, the file footer schema is compared with the
+them.  Before the scan, the schema that Spark finds is compared with the
 declaration, so that a missing column or a column of an unreadable type
-fails with an error naming it (a bare ``spark.read.schema(...)`` would
-silently return nulls for a missing column).  Extra columns are ignored
-and never read: the declared schema is the ``ReadSchema`` of the scan.
+fails with an error naming it.  A table of many files may still have some
+without a column, which Spark would read as nulls.  So the scan declares a
+value for absent columns that no row holds, and fails with the column's name
+where it meets one.  Every task checks the files it reads, and only the
+columns it reads.  Extra columns are ignored: the declared schema is
+the ``ReadSchema`` of the scan.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TICKET_LINES_SCHEMA = T.StructType([
@@ -71,6 +75,17 @@ _WIDENINGS = {
 }
 
 
+# What the scan returns for a column that a file does not have, as SQL.
+_ABSENT = {
+    T.LongType: "-9223372036854775808L",
+    T.IntegerType: "-2147483648",
+    T.DoubleType: "double('-1.7976931348623157E308')",
+    T.StringType: "'\u0001absent\u0001'",
+    T.DateType: "date'0001-01-01'",
+    T.TimestampNTZType: "timestamp_ntz'0001-01-01 00:00:00'",
+}
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it in an unreadable type."""
 
@@ -93,6 +108,13 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
                 f"which cannot be read as {field.dataType.simpleString()}")
 
 
+def _present(field: T.StructField, table: str) -> Column:
+    """The column; the job fails where a file does not have it."""
+    error = F.raise_error(F.lit(f"a file of table {table!r} has no column {field.name!r}"))
+    absent = F.col(field.name) == F.expr(_ABSENT[type(field.dataType)])
+    return F.when(absent, error).otherwise(F.col(field.name)).alias(field.name, metadata={})
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,
                   table: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``; fail naming the column on a mismatch."""
@@ -105,7 +127,9 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
                 raise FileNotFoundError(f"table {table!r} not found at {path}") from exc
             raise
         check_schema(found, schema, table)
-        return spark.read.schema(schema).parquet(path)
+        marked = T.StructType([T.StructField(f.name, f.dataType, f.nullable, {"EXISTS_DEFAULT": _ABSENT[type(f.dataType)]})
+                               for f in schema.fields])
+        return spark.read.schema(marked).parquet(path).select(*[_present(f, table) for f in schema.fields])
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", "true")
