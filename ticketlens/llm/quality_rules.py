@@ -15,6 +15,8 @@ key, text, language and source are ignored, so no name can clash.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,36 +40,32 @@ MAX_DISTANCE = 38.0
 # The core of normal statistics is narrower than the whole by about this factor.
 CORE_TO_WHOLE = 1.6
 
-_POSITION_BITS = 24
-
 
-def _repeated_words(ws: Column) -> Column:
+def _repeated_words(ws: Column, bits: Column, low: Column) -> tuple[Column, Callable[[Column], Column]]:
     """Words inside three-word windows that occur at least twice.
 
-    Each window becomes one long: a hash above, its position below. Sorting
-    the longs brings equal windows together; equal hashes are confirmed on
-    the words themselves.
+    Each window becomes one long: its position in the lowest ``bits``, which
+    ``low`` masks, and a hash above. Sorting the longs brings equal windows
+    together; equal hashes are confirmed on the words themselves.
     """
-    low = (1 << _POSITION_BITS) - 1
-
     def at(window: Column, k: int) -> Column:
-        return F.element_at(ws, (window.bitwiseAND(F.lit(low)) + k).cast("int"))
+        return F.element_at(ws, (window.bitwiseAND(low) + k).cast("int"))
 
     windows = F.transform(
         F.sequence(F.lit(1), F.size(ws) - 2),
         lambda i: F.xxhash64(F.element_at(ws, i), F.element_at(ws, i + 1), F.element_at(ws, i + 2))
-        .bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
+        .bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))
     ordered = F.sort_array(windows)
 
     def repeated(arr: Column) -> Column:
         def same(a: Column, b: Column) -> Column:
-            hashes = F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)
+            hashes = F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
             return hashes & (at(a, 0) == at(b, 0)) & (at(a, 1) == at(b, 1)) & (at(a, 2) == at(b, 2))
 
         return F.filter(arr, lambda x, i: F.coalesce(same(x, F.get(arr, i - 1)), F.lit(False))
                         | F.coalesce(same(x, F.get(arr, i + 1)), F.lit(False)))
 
-    return ordered, repeated, low
+    return ordered, repeated
 
 
 def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -77,10 +75,14 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        F.coalesce(F.col(text), F.lit("")).alias("body"))
     base = base.withColumn("ws", words(F.col("body")))
     ws = F.col("ws")
-    ordered, repeated, low = _repeated_words(ws)
+    # As many bits for positions as this text needs.
+    base = base.withColumn("bits", F.length(F.bin(F.size("ws"))))
+    low = F.col("low")
+    base = base.withColumn("low", F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1)
+    ordered, repeated = _repeated_words(ws, F.col("bits"), low)
     base = base.withColumn("ordered", F.when(F.size(ws) >= 3, ordered).otherwise(F.array().cast("array<long>")))
     base = base.withColumn("hits", F.sort_array(F.transform(
-        repeated(F.col("ordered")), lambda x: x.bitwiseAND(F.lit(low)))))
+        repeated(F.col("ordered")), lambda x: x.bitwiseAND(low))))
     lines = F.filter(F.split("body", "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
     base = base.withColumn("lines", lines)
     hits = F.col("hits")
