@@ -10,7 +10,9 @@ line that opens a record. Payloads may hold that line too, so each occurrence
 is only a candidate. Its length header names the offset where the next record
 must begin. Runs of candidates that lead to each other are joined inside each
 split; pointer jumping from the start of the file then follows the runs, and
-only candidates on that chain are records.
+only candidates on that chain are records. Nearly every candidate is a whole
+record, so only the others are listed. The payloads are then read where they lie:
+the list is joined to them, by broadcast if it has at most ``LISTED`` rows.
 
 A null payload counts as empty, a null address is left out, and a null key gives
 a record whose page is read back as null; such a page is always stored. Repeated rows of
@@ -19,15 +21,20 @@ the largest key are all stored. An empty table gives archives without records.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.prefix_sums import running_total
 from ticketlens.llm.storage import stored
+from ticketlens.operators.joins import bounded_broadcast
 
 VERSION_LINE = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
 MIN_REVISIT_BYTES = 1000
+LISTED = 1 << 20
 
 
 def _page_name(column: str):
@@ -43,7 +50,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", address: s
     stores = (rows.filter(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
               .agg(F.max("key").alias("stored_key"), F.count(F.lit(1)).alias("n")).filter("n > 1")
               .select(F.col("digest").alias("shared"), "stored_key"))
-    rows = rows.join(stores, F.col("digest") == F.col("shared"), "left")
+    rows = rows.join(bounded_broadcast(stored(stores, "shared-payloads"), LISTED), F.col("digest") == F.col("shared"), "left")
     revisit = (F.col("bytes") >= MIN_REVISIT_BYTES) & (F.col("stored_key") != F.col("key"))
     revisit = F.coalesce(revisit, F.lit(False))
 
@@ -70,6 +77,29 @@ def _chunks(spark: SparkSession, path: str) -> DataFrame:
                     F.monotonically_increasing_id().alias("seq"), F.col("value").cast("binary").alias("value")))
 
 
+def _running_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each chunk begins within its split. A split is read in order by one task."""
+    split, upto = None, 0
+    for batch in batches:
+        places = []
+        for own in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            if own[:2] != split:
+                split, upto = own[:2], 0
+            places.append(upto)
+            upto += own[2]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(places, pa.int64()), batch.column(3)],
+                                         ["file", "split", "within", "value"])
+
+
+def _placed_chunks(spark: SparkSession, path: str, starts: DataFrame) -> DataFrame:
+    """file, at and value of every chunk, without a shuffle. ``starts`` says where each split's first chunk begins."""
+    spans = (F.octet_length("value") + len(VERSION_LINE)).cast("long")
+    return (_chunks(spark, path).select("file", "split", spans.alias("span"), "value")
+            .mapInArrow(_running_spans, "file string, split long, within long, value binary")
+            .join(F.broadcast(starts), ["file", "split"])  # one row for each task of the scan
+            .select("file", (F.col("first_at") + F.col("within")).alias("at"), "value"))
+
+
 def _follow(runs: DataFrame) -> DataFrame:
     """Runs reached from the start of each file, with the offset at which the chain enters them.
 
@@ -126,13 +156,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                                               F.lit(False)))
              .withColumn("owner", F.last(F.when(F.col("begins"), F.col("at")), ignorenulls=True).over(so_far))
              .withColumn("shared", F.lead("begins", 1, True).over(so_far) == F.lit(False))
-             .filter("owner is not null"))
-    owned = stored(owned.select("file", "split", "seq", "at", "owner", (~F.col("begins") | F.col("shared"))
-                                .alias("in_pieces")), "records")
-    bodies = _chunks(spark, path).join(owned, ["file", "split", "seq"])
-    whole = bodies.filter("not in_pieces").select("file", F.col("owner").alias("at"), "value")
-    pieces = (bodies.filter("in_pieces").groupBy("file", F.col("owner").alias("at"))
-              .agg(F.sort_array(F.collect_list(F.struct(F.col("at").alias("place"), "value"))).alias("all")))
+             .withColumn("whole", F.col("begins") & ~F.col("shared")))
+    others = stored(owned.filter("not whole").select("file", "at", "owner"), "others")
+    starts = stored(nodes.groupBy("file", "split").agg(F.min("at").alias("first_at")), "split-starts")
+    chunks = _placed_chunks(spark, path, starts)
+    whole = chunks.join(bounded_broadcast(others.select("file", "at"), LISTED), ["file", "at"], "left_anti")
+    pieces = (chunks.join(bounded_broadcast(others.filter("owner is not null"), LISTED), ["file", "at"])
+              .groupBy("file", F.col("owner").alias("record"))
+              .agg(F.sort_array(F.collect_list(F.struct(F.col("at").alias("place"), "value"))).alias("all"))
+              .withColumnRenamed("record", "at"))
     pieces = pieces.select("file", "at", F.aggregate(
         F.slice("all", 2, F.size("all")), F.element_at("all", 1)["value"],
         lambda text, x: F.concat(text, F.lit(VERSION_LINE.encode()), x["value"])).alias("value"))
