@@ -96,3 +96,26 @@ def test_one_file_without_a_column_fails(spark, data_root):
     lines.drop("item_count").write.mode("append").parquet(f"{folder}/ticket_lines.parquet")
     with pytest.raises(Exception, match="no column 'item_count'"):
         read_ticket_lines(spark, folder).collect()
+
+
+def test_bounds_between_centres_save_distances_and_change_no_label(spark):
+    """Five made-up heaps: fits for k = 1 to 6 advance together and must equal plain numpy, with fewer distances."""
+    draw = np.random.default_rng(4)
+    x = np.concatenate([draw.normal(c, 1.0, (150, 2)) for c in ((0, 0), (20, 0), (0, 20), (20, 20), (50, 50))]).round(2)
+    base = spark.createDataFrame([(v,) for v in x.tolist()], "features array<double>")
+    starts = x[draw.permutation(len(x))[:6]]
+    fits = km.lloyd(base, {k: km.FitSpec(starts[:k]) for k in range(1, 7)}, 2)
+    plain = 0
+    for k, fit in fits.items():
+        centres, labels, passes = starts[:k], None, 0
+        while True:
+            new = ((x[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+            passes += 1
+            if labels is not None and (new == labels).all():
+                break
+            labels = new
+            centres = np.array([x[labels == j].mean(axis=0) if (labels == j).any() else centres[j] for j in range(k)])
+        assert fit.iterations == passes and np.allclose(fit.centres, centres)
+        assert np.isclose(fit.inertia, ((x - centres[labels]) ** 2).sum())
+        plain += (2 * passes - 1) * k * len(x)
+    assert sum(fit.measured for fit in fits.values()) < plain * 2 / 3

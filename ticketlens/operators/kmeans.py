@@ -15,7 +15,8 @@ One Lloyd pass is a single scan of the persisted feature rows:
 Several independent fits (the values of k of an elbow curve, the train /
 test / all subsets of a split, the restarts of a seeded fit) advance
 together: every pass serves all fits still running, so a sweep costs the
-scans of its slowest fit rather than the sum over fits.
+scans of its slowest fit rather than the sum over fits.  Within a pass, the
+distances measured for one fit settle many labels of the others.
 
 Vectors are read in compact form, each different one once with the number
 of its rows (see ``vectors``).
@@ -43,7 +44,7 @@ from ticketlens.operators.vectors import (Layout, VectorBatch, distinct_vectors,
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Pseudo positions of the per-cluster statistics in the partial-sum rows.
-_COUNT, _SSE, _CHANGED = -1, -2, -3
+_COUNT, _SSE, _CHANGED, _MEASURED = -1, -2, -3, -4
 _PARTIAL_SCHEMA = "fit int, cluster int, pos int, value double"
 
 
@@ -61,7 +62,8 @@ class KMeansResult:
 
     ``centres`` are the final centres; ``assign_centres`` the centres that
     produced the last assignment (equal unless the iteration cap was hit,
-    after which centres are updated once more).
+    after which centres are updated once more).  ``measured`` counts the
+    distances between vectors and centres that its labels took.
     """
 
     centres: np.ndarray
@@ -70,6 +72,7 @@ class KMeansResult:
     sse: np.ndarray
     iterations: int
     converged: bool
+    measured: int = 0
 
     @property
     def inertia(self) -> float:
@@ -86,14 +89,15 @@ class KMeansResult:
 _TIE_MARGIN = 1e-9
 
 
-def _nearest(x: VectorBatch, centres: np.ndarray, fast: np.ndarray | None = None) -> np.ndarray:
-    """Index of the nearest centre exactly as the ordered sum ranks it, ties to the lowest.
+def _ranked(x: VectorBatch, centres: np.ndarray, fast: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre exactly as the ordered sum ranks it (ties to the lowest), and how much nearer it is
+    than the next.
 
     The matrix-product distances decide every row whose best two centres are
     clearly apart; the remaining near-ties are re-scored with the ordered sum.
     """
     if centres.shape[0] == 1:
-        return np.zeros(len(x), dtype=np.int64)
+        return np.zeros(len(x), dtype=np.int64), np.full(len(x), np.inf)
     d = x.fast_distances(centres) if fast is None else fast
     two = np.partition(d, 1, axis=1)[:, :2]
     scale = (x.leading ** 2).sum(axis=1) + float((centres * centres).sum(axis=1).max()) + 2.0
@@ -101,75 +105,92 @@ def _nearest(x: VectorBatch, centres: np.ndarray, fast: np.ndarray | None = None
     near_tie = (two[:, 1] - two[:, 0]) <= _TIE_MARGIN * scale
     if near_tie.any():
         labels[near_tie] = np.argmin(x.pick(near_tie).distances(centres), axis=1)
-    return labels
+    return labels, np.sqrt(two[:, 1]) - np.sqrt(two[:, 0])
+
+
+def _nearest(x: VectorBatch, centres: np.ndarray, fast: np.ndarray | None = None) -> np.ndarray:
+    return _ranked(x, centres, fast)[0]
+
+
+def _rounding(*centres: np.ndarray) -> float:
+    """A length below which rounding could decide which of two centres is nearer."""
+    return 1e-6 * np.sqrt(1.0 + sum((c ** 2).sum(axis=1).max() for c in centres))
+
+
+def _settled(anchors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per anchor: its nearest centre, and the distance within which every vector has that same nearest centre.
+
+    With the anchor's nearest centre at distance g and the next at h, a vector at
+    distance r from the anchor is at most r + g from the one and at least h - r from
+    all others, by the triangle inequality. So r < (h - g) / 2 settles its label.
+    """
+    gaps = np.sqrt(np.stack([((anchors - c) ** 2).sum(axis=1) for c in centres], axis=1))
+    if len(centres) == 1:
+        return np.zeros(len(anchors), dtype=np.int64), np.full(len(anchors), np.inf)
+    two = np.partition(gaps, 1, axis=1)
+    return gaps.argmin(axis=1), (two[:, 1] - two[:, 0]) / 2 - _rounding(anchors, centres)
 
 
 def _lloyd_partials(plan, width: int, features_col: str | Layout, subset_col: str | None):
     """Build the per-partition function of one pass.
 
     ``plan`` maps fit id -> (subset value or None, label centres,
-    previous label centres or None, distance centres).  Fits sharing a
-    subset are scored together: their centres are stacked so each batch
-    needs one distance computation per subset, not one per fit.
+    previous label centres or None, distance centres).  Of the fits that share a
+    subset, the one with the most centres is measured in full.  Its centres are the
+    anchors of all others: only vectors that ``_settled`` leaves open are measured there.
+    A previous label is measured only where the centres have moved by enough to change it.
     """
     groups: dict = {}
-    for fit, (value, c_label, c_prev, c_dist) in plan.items():
+    for fit, (value, *_) in plan.items():
         groups.setdefault(value, []).append(fit)
-    stacked = {}
+    anchored = {}
     for value, fits in groups.items():
-        blocks, offsets, prev_blocks, dist_blocks = [], {}, [], []
-        pos = 0
-        for fit in fits:
-            _, c_label, c_prev, c_dist = plan[fit]
-            offsets[fit] = (pos, pos + c_label.shape[0])
-            pos += c_label.shape[0]
-            blocks.append(c_label)
-            if c_prev is not None:
-                prev_blocks.append((fit, c_prev))
-            if c_dist is not c_label:
-                dist_blocks.append((fit, c_dist))
-        stacked[value] = (np.vstack(blocks), offsets, prev_blocks, dist_blocks)
+        full = max(fits, key=lambda f: len(plan[f][1]))
+        anchors = plan[full][1]
+        anchored[value] = full, {f: None if f == full else _settled(anchors, plan[f][1]) for f in fits}
 
     def run(batches):
         acc = {}
         for batch in batches:
             x_all = read_vectors(batch, features_col, width)
-            for value, (c_all, offsets, prev_blocks, dist_blocks) in stacked.items():
+            for value, (full, bounds) in anchored.items():
                 x = x_all if value is None else x_all.pick(_subset_mask(batch, subset_col, value))
                 if not len(x):
                     continue
-                d_all = x.fast_distances(c_all)
-                prev = {f: _nearest(x, c) for f, c in prev_blocks}
-                dist = {f: c for f, c in dist_blocks}
-                for fit, (lo, hi) in offsets.items():
-                    k = hi - lo
-                    centres = c_all[lo:hi]
-                    labels = _nearest(x, centres, d_all[:, lo:hi])
-                    dmin = x.distance_to(dist.get(fit, centres), labels)
-                    counts = np.bincount(labels, weights=x.weight, minlength=k)
-                    sums = x.sums(labels, k)
-                    sse = np.bincount(labels, weights=dmin * x.weight, minlength=k)
-                    if fit in prev:
-                        changed = np.bincount(labels, weights=(prev[fit] != labels) * x.weight,
-                                              minlength=k)
-                    else:
-                        changed = np.zeros(k)
-                    if fit in acc:
-                        a = acc[fit]
-                        a[0] += counts
-                        a[1] += sums
-                        a[2] += sse
-                        a[3] += changed
+                d = x.fast_distances(plan[full][1])
+                anchor, reach = d.argmin(axis=1), np.sqrt(d.min(axis=1))
+
+                for fit, settled in bounds.items():
+                    _, centres, before, measured_from = plan[fit]
+                    k = len(centres)
+                    if settled is None:
+                        (labels, lead), measured = _ranked(x, centres, d), d.size
                     else:
-                        acc[fit] = [counts, sums, sse, changed]
+                        nearest, limit = settled
+                        labels, lead = nearest[anchor], 2 * (limit[anchor] - reach)
+                        unsettled = np.flatnonzero(lead <= 0)
+                        labels[unsettled], lead[unsettled] = _ranked(x.pick(unsettled), centres)
+                        measured = len(unsettled) * k
+                    changed = np.zeros(k)
+                    if before is not None and not np.array_equal(before, centres):
+                        moved = np.sqrt(((centres - before) ** 2).sum(axis=1).max())
+                        unsure = np.flatnonzero(lead <= 2 * (moved + _rounding(centres, before)))
+                        previous = _nearest(x.pick(unsure), before)
+                        measured += len(unsure) * k
+                        changed = np.bincount(labels[unsure], (previous != labels[unsure]) * x.weight[unsure], k)
+                    squares = x.distance_to(measured_from, labels) * x.weight
+                    found = [np.bincount(labels, weights=x.weight, minlength=k), x.sums(labels, k),
+                             np.bincount(labels, weights=squares, minlength=k), changed,
+                             np.bincount([0], [measured], k)]
+                    acc[fit] = [a + b for a, b in zip(acc[fit], found)] if fit in acc else found
         fits, clusters, poss, values = [], [], [], []
-        for fit, (counts, sums, sse, changed) in acc.items():
+        for fit, (counts, sums, *others) in acc.items():
             k = counts.shape[0]
             for c in range(k):
-                fits.extend([fit] * (width + 3))
-                clusters.extend([c] * (width + 3))
-                poss.extend(list(range(width)) + [_COUNT, _SSE, _CHANGED])
-                values.extend(list(sums[c]) + [counts[c], sse[c], changed[c]])
+                fits.extend([fit] * (width + 4))
+                clusters.extend([c] * (width + 4))
+                poss.extend(list(range(width)) + [_COUNT, _SSE, _CHANGED, _MEASURED])
+                values.extend(list(sums[c]) + [counts[c], *[o[c] for o in others]])
         if fits:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(fits, pa.int32()), pa.array(clusters, pa.int32()),
@@ -181,7 +202,7 @@ def _lloyd_partials(plan, width: int, features_col: str | Layout, subset_col: st
 
 def lloyd_pass(base: DataFrame, plan: dict, width: int, features_col: str | Layout = "features",
                subset_col: str | None = None) -> dict:
-    """Run one pass; return fit -> (counts k, sums k x width, sse k, changed k)."""
+    """Run one pass; return fit -> (counts k, sums k x width, sse k, changed k, measured distances k)."""
     cols = input_columns(features_col) + ([subset_col] if subset_col else [])
     partial = base.select(*cols).mapInArrow(_lloyd_partials(plan, width, features_col, subset_col),
                                             _PARTIAL_SCHEMA)
@@ -189,7 +210,7 @@ def lloyd_pass(base: DataFrame, plan: dict, width: int, features_col: str | Layo
     out = {}
     for fit, (_, c_label, _, _) in plan.items():
         k = c_label.shape[0]
-        out[fit] = [np.zeros(k), np.zeros((k, width)), np.zeros(k), np.zeros(k)]
+        out[fit] = [np.zeros(k), np.zeros((k, width)), np.zeros(k), np.zeros(k), np.zeros(k)]
     for r in totals:
         o = out[r["fit"]]
         if r["pos"] == _COUNT:
@@ -198,6 +219,8 @@ def lloyd_pass(base: DataFrame, plan: dict, width: int, features_col: str | Layo
             o[2][r["cluster"]] = r["value"]
         elif r["pos"] == _CHANGED:
             o[3][r["cluster"]] = r["value"]
+        elif r["pos"] == _MEASURED:
+            o[4][r["cluster"]] = r["value"]
         else:
             o[1][r["cluster"], r["pos"]] = r["value"]
     return out
@@ -226,7 +249,7 @@ def lloyd(base: DataFrame, fits: dict, width: int, max_iter: int = 300,
     """
     exact = stop == "labels"
     state = {f: {"c": np.asarray(s.centres, dtype=np.float64), "prev": None, "counts": None,
-                 "value": s.subset_value} for f, s in fits.items()}
+                 "value": s.subset_value, "measured": 0} for f, s in fits.items()}
     done: dict = {}
     assignment = 0
     while state:
@@ -235,19 +258,21 @@ def lloyd(base: DataFrame, fits: dict, width: int, max_iter: int = 300,
         stats = lloyd_pass(base, plan, width, features_col, subset_col)
         for f in list(state):
             st = state[f]
-            counts, sums, sse, changed = stats[f]
+            counts, sums, sse, changed, measured = stats[f]
+            st["measured"] += int(measured.sum())
             new = _update(st["c"], counts, sums)
             if exact and assignment >= 2 and changed.sum() == 0:
-                done[f] = KMeansResult(st["c"], st["c"], counts.astype(np.int64), sse, assignment, True)
+                done[f] = KMeansResult(st["c"], st["c"], counts.astype(np.int64), sse, assignment, True, st["measured"])
                 del state[f]
                 continue
             if (not exact and st["counts"] is not None and np.array_equal(counts, st["counts"])
                     and np.allclose(new, st["c"], rtol=1e-12, atol=1e-12)):
-                done[f] = KMeansResult(new, new, counts.astype(np.int64), sse, assignment, True)
+                done[f] = KMeansResult(new, new, counts.astype(np.int64), sse, assignment, True, st["measured"])
                 del state[f]
                 continue
             if assignment >= max_iter:
-                done[f] = KMeansResult(new, st["c"], counts.astype(np.int64), None, assignment, False)
+                done[f] = KMeansResult(new, st["c"], counts.astype(np.int64), None, assignment, False,
+                                       st["measured"])
                 del state[f]
                 continue
             st["prev"], st["c"], st["counts"] = st["c"], new, counts
@@ -368,7 +393,7 @@ def renumbered(result: KMeansResult) -> KMeansResult:
     new = renumber_order(result.centres)
     inv = np.argsort(new)
     return KMeansResult(result.centres[inv], result.assign_centres[inv], result.tickets[inv],
-                        result.sse[inv], result.iterations, result.converged)
+                        result.sse[inv], result.iterations, result.converged, result.measured)
 
 
 def closed_form_inertia(base: DataFrame, width: int, features_col: str | Layout = "features") -> float:
