@@ -94,6 +94,10 @@ class Prepared:
         """
         path = f"{out}/checked_lines"
         self.checked.table.write.mode("errorifexists").partitionBy("status").parquet(path)
+        return self.read_checked(path)
+
+    def read_checked(self, path: str) -> tuple[DataFrame, DataFrame]:
+        """The clean lines and the quarantine written at ``path``; later steps start from these clean lines."""
         table = self.spark.read.schema(self.checked.table.schema).parquet(path)
         clean, quarantine = clean_view(table), quarantine_view(table)
         self.__dict__["clean"] = clean
