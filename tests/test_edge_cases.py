@@ -6,9 +6,10 @@ from helpers import line_rows, lines_frame, menu_frame, sites_frame
 from ticketlens.functions.text import with_normalised_name
 from ticketlens.operators import cleaning, em
 from ticketlens.operators.kmeans import first_distinct_rows
+from ticketlens.plans.feature_store import read_features
 from ticketlens.plans.line_jobs import item_vocabulary
 from ticketlens.session import scratch_path
-from ticketlens.streaming.features import current_features, start_feature_stream
+from ticketlens.streaming.features import start_feature_stream
 
 START = {"u0": 15.0, "u1": 1.0, "std0": 1.0, "std1": 1.0, "alpha": 0.25}
 
@@ -59,4 +60,4 @@ def test_batch_of_redelivered_lines_only(spark):
     for _ in range(2):
         lines.write.mode("append").parquet(source)
         start_feature_stream(spark, source, menu_frame(spark), sites_frame(spark), state, checkpoint).awaitTermination()
-    assert current_features(spark, state, menu_frame(spark)).count() == 1
+    assert read_features(spark, state).count() == 1

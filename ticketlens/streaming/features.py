@@ -7,92 +7,34 @@ micro-batch, or a batch replayed after a restart, adds nothing.  No
 watermark is set, because lines may arrive days late and must still
 update their ticket.
 
-Each micro-batch (``foreachBatch``) then, keyed by its batch id:
-
-1. validates the new lines against the (static) menu and store registry
-   and writes them, clean and quarantined, to ``lines/batch_id=<b>`` in one
-   job (partitioned by ``status``);
-2. recomputes every ticket touched by a new clean line from all its clean
-   lines so far (batches up to b) and writes its header rows to
-   ``tickets/batch_id=<b>``.
-
-Every write replaces the folder of its own batch id, so a batch that is
-replayed after a failure writes exactly what it wrote before.  The
-current feature table is the newest version of each ticket, with store
-flags laid out by the store vocabulary of all clean lines so far; it
-therefore widens every row when a new store appears.
+Each micro-batch is merged into a feature store (``plans/feature_store.py``),
+which checks its lines, quarantines the invalid ones and rewrites only the
+buckets of changed tickets; no earlier line is read again.  The store keeps
+the name of every batch, made of the checkpoint folder and the batch id, so a
+batch that is replayed after it was merged is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators.cleaning import check_lines, clean_view
-from ticketlens.operators.features import layout_features, ticket_rows
-from ticketlens.operators.joins import bounded_broadcast
-from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
+from ticketlens.plans.feature_store import BUCKETS, create_store, merge_lines
 from ticketlens.sources.tables import TICKET_LINES_SCHEMA
 
 
-def _batch_path(state_dir: str, table: str, batch_id: int) -> str:
-    return f"{state_dir}/{table}/batch_id={batch_id}"
-
-
-# Checked lines as each batch writes them. Declaring the columns lets a batch without
-# any new line, such as one of redelivered lines only, be read back as well.
-LINES_STATE = ("line_id long, ticket_id long, item_name string, raw_item_name string, item_count long, "
-               "location string, order_timestamp timestamp_ntz, lat double, long double, "
-               "ingested_at timestamp_ntz, reason string, status string")
-
-
-class FeatureStream:
-    """Processes micro-batches of raw lines into the state folder."""
-
-    def __init__(self, spark: SparkSession, menu: DataFrame, sites: DataFrame, state_dir: str):
-        self.spark = spark
-        self.menu = menu
-        self.sites = sites
-        self.state_dir = state_dir.rstrip("/")
-        self.items = item_vocabulary_list(menu)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = check_lines(batch, self.menu, self.sites, deduplicate=False)
-        checked.table.write.mode("overwrite").partitionBy("status").parquet(
-            _batch_path(self.state_dir, "lines", batch_id))
-        new_clean = clean_view(self.spark.read.schema(LINES_STATE).parquet(_batch_path(self.state_dir, "lines", batch_id)))
-        touched = new_clean.select("ticket_id").distinct()
-        history = clean_view(self.spark.read.schema(f"{LINES_STATE}, batch_id int")
-                             .parquet(f"{self.state_dir}/lines").where(F.col("batch_id") <= batch_id))
-        lines = history.join(bounded_broadcast(touched), "ticket_id", "left_semi")
-        ticket_rows(lines, self.items).write.mode("overwrite").parquet(
-            _batch_path(self.state_dir, "tickets", batch_id))
-
-
 def start_feature_stream(spark: SparkSession, source: str, menu: DataFrame, sites: DataFrame,
-                         state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
-    """Start the streaming query; returns the ``StreamingQuery``."""
+                         store: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                         available_now: bool = True, buckets: int = BUCKETS):
+    """Start the streaming query, which creates the feature store at ``store`` or goes on with it."""
+    create_store(spark, menu, store, buckets)
     reader = spark.readStream.schema(TICKET_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source).dropDuplicates(["line_id"])
-    sink = FeatureStream(spark, menu, sites, state_dir)
-    writer = lines.writeStream.foreachBatch(sink.process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_lines(spark, store, batch, menu, sites, batch=f"{checkpoint_dir}#{batch_id}", all_new=True)
 
-def current_ticket_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Newest version of every ticket's header rows."""
-    tickets = spark.read.parquet(f"{state_dir.rstrip('/')}/tickets")
-    newest = Window.partitionBy("ticket_id")
-    return (tickets.withColumn("_newest", F.max("batch_id").over(newest))
-            .where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id"))
-
-
-def current_features(spark: SparkSession, state_dir: str, menu: DataFrame) -> DataFrame:
-    """The feature table as it stands: ticket rows laid out with the current store vocabulary."""
-    clean = clean_view(spark.read.schema(LINES_STATE).parquet(f"{state_dir.rstrip('/')}/lines"))
-    space = FeatureSpace(tuple(item_vocabulary_list(menu)), tuple(store_vocabulary_list(clean)))
-    return layout_features(current_ticket_rows(spark, state_dir), space.stores)
+    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

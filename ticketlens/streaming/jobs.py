@@ -9,25 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlens.plans.feature_store import read_features
 from ticketlens.plans.prepare import prepare
-from ticketlens.streaming.features import current_features, start_feature_stream
+from ticketlens.streaming.features import start_feature_stream
 from ticketlens.streaming.scoring import segment_counts, start_wait_scoring
 
 
-def run_feature_stream(spark: SparkSession, source: str, table_folder: str, state_dir: str,
+def run_feature_stream(spark: SparkSession, source: str, table_folder: str, store: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Consume the till-feed files now in ``source``; return the current feature table."""
     p = prepare(spark, table_folder)
-    query = start_feature_stream(spark, source, p.menu, p.sites, state_dir, checkpoint_dir,
+    query = start_feature_stream(spark, source, p.menu, p.sites, store, checkpoint_dir,
                                  max_files_per_trigger)
     query.awaitTermination()
-    return current_features(spark, state_dir, p.menu)
+    return read_features(spark, store)
 
 
-def store_segment_counts(spark: SparkSession, table_folder: str, state_dir: str, centres) -> DataFrame:
+def store_segment_counts(spark: SparkSession, store: str, centres) -> DataFrame:
     """Rows per (store, segment) of the current streaming feature table against fixed centres."""
-    p = prepare(spark, table_folder)
-    return segment_counts(current_features(spark, state_dir, p.menu), centres)
+    return segment_counts(read_features(spark, store), centres)
 
 
 def run_wait_scoring(spark: SparkSession, source: str, params: dict, output_dir: str, checkpoint_dir: str,
