@@ -34,7 +34,7 @@ from ticketlens.llm.storage import stored
 SHARD_ROWS = 16384
 BLOCK_QUERIES = 1024
 LEAF_ROWS = 256
-# The sample only places the splits between regions; all vectors are searched.
+# About so many vectors are sampled to place the splits between regions; all are searched.
 SAMPLE_ROWS = 8192
 MAX_SPLIT_DEPTH = 8
 FOUND = "query_id long, vec_id long, score long"
@@ -165,8 +165,8 @@ class Regions:
         self.width, n = common or (0, 0)
         self.depth = min(MAX_SPLIT_DEPTH, int(np.ceil(np.log2(max(n / SHARD_ROWS, 1)))))
         if self.depth:
-            sample = (rows.filter(F.col("width") == self.width).orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS)
-                      .select("v").toPandas())
+            sample = (rows.filter(F.col("width") == self.width).select("v")
+                      .sample(min(1.0, SAMPLE_ROWS / n), seed=7).toPandas())
             self.splits = median_splits(np.stack(sample["v"].to_numpy()), self.depth)
 
     def place(self, rows: DataFrame) -> DataFrame:
