@@ -46,3 +46,16 @@ def test_store_counts_follow_the_streamed_features(spark, data_root):
     nearest = ((x[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
     found = {(r["location"], r["cluster"]): r["tickets"] for r in store_segment_counts(spark, store, centres).collect()}
     assert found == features.assign(cluster=nearest).groupby(["location", "cluster"]).size().to_dict()
+
+
+def test_files_that_wait_are_taken_together(spark, data_root):
+    """Each ticket is rewritten once per run, however many files its lines came in."""
+    folder = f"{data_root}/sf0.001"
+    p, source = prepare(spark, folder), scratch_path(spark, "feed")
+    p.lines.repartition(5).write.parquet(source)
+    store = scratch_path(spark, "store")
+    run_feature_stream(spark, source, folder, store, scratch_path(spark, "checkpoint"))
+    changes = spark.read.parquet(f"{store}/changes")
+    assert [r[0] for r in changes.select("version").distinct().collect()] == [0]
+    written = spark.read.parquet(f"{store}/lines/{changes.first()['part']}")
+    assert written.select(F.input_file_name()).distinct().count() == changes.count()

@@ -79,7 +79,7 @@ def merge_lines(spark: SparkSession, store: str, lines: DataFrame, menu: DataFra
         lines = distinct_lines(lines).join(seen, "line_id", "left_anti")
     part = uuid.uuid4().hex
     checked = check_lines(lines, menu, sites, deduplicate=False).table.withColumn("bucket", bucket)
-    checked.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{store}/lines/{part}")
+    checked.repartition("bucket").write.partitionBy("bucket").parquet(f"{store}/lines/{part}")
 
     written = spark.read.schema(f"{LINES}, bucket int").parquet(f"{store}/lines/{part}")
     found = written.groupBy("bucket").agg(F.max(F.col("status") == "clean").alias("has_tickets")).collect()

@@ -6,6 +6,10 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "ticketlens", master: str | None = None,
@@ -68,3 +72,20 @@ def persist(df: DataFrame) -> DataFrame:
     executor costs time, not correctness.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state, such as the ids it has seen, is kept in RocksDB and so may exceed the memory.
+
+    A stream takes its settings when it starts, so the session's own are put back at once.
+    A checkpoint goes on with the kind of state it was begun with.
+    """
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.plans.feature_store import BUCKETS, create_store, merge_lines
+from ticketlens.session import start_with_state_on_disk
 from ticketlens.sources.tables import TICKET_LINES_SCHEMA
 
 
@@ -37,4 +38,4 @@ def start_feature_stream(spark: SparkSession, source: str, menu: DataFrame, site
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_on_disk(spark, writer)

@@ -16,7 +16,7 @@ from ticketlens.streaming.scoring import segment_counts, start_wait_scoring
 
 
 def run_feature_stream(spark: SparkSession, source: str, table_folder: str, store: str,
-                       checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                       checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the till-feed files now in ``source``; return the current feature table."""
     p = prepare(spark, table_folder)
     query = start_feature_stream(spark, source, p.menu, p.sites, store, checkpoint_dir,
