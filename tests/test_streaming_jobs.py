@@ -59,3 +59,11 @@ def test_files_that_wait_are_taken_together(spark, data_root):
     assert [r[0] for r in changes.select("version").distinct().collect()] == [0]
     written = spark.read.parquet(f"{store}/lines/{changes.first()['part']}")
     assert written.select(F.input_file_name()).distinct().count() == changes.count()
+
+
+def test_waiting_service_records_are_scored_in_one_batch(spark, data_root):
+    source, checkpoint = scratch_path(spark, "feed"), scratch_path(spark, "checkpoint")
+    prepare(spark, f"{data_root}/sf0.001").waits.repartition(5).write.parquet(source)
+    start = {"u0": 4.0, "u1": 11.0, "std0": 1.5, "std1": 3.0, "alpha": 0.3}
+    run_wait_scoring(spark, source, start, scratch_path(spark, "scores"), checkpoint)
+    assert spark.read.text(f"{checkpoint}/commits").select(F.input_file_name()).distinct().count() == 1

@@ -31,7 +31,7 @@ def store_segment_counts(spark: SparkSession, store: str, centres) -> DataFrame:
 
 
 def run_wait_scoring(spark: SparkSession, source: str, params: dict, output_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the wait-record files now in ``source``; return every scored record so far."""
     query = start_wait_scoring(spark, source, params, output_dir, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.density import component_logs, log_sum_exp
 from ticketlens.operators import kmeans as km
+from ticketlens.session import start_with_state_on_disk
 from ticketlens.sources.tables import TICKET_WAITS_SCHEMA
 
 
@@ -31,9 +32,9 @@ def start_wait_scoring(spark: SparkSession, source: str, params: dict, output_di
     gamma = F.exp(l1 - log_sum_exp(l0, l1))
     scored = waits.select("ticket_id", gamma.alias("gamma")).withColumn(
         "component", F.when(F.col("gamma") > 0.5, 1).otherwise(0))
-    return (scored.writeStream.format("parquet").option("path", output_dir)
-            .option("checkpointLocation", checkpoint_dir).outputMode("append")
-            .trigger(availableNow=True).start())
+    writer = (scored.writeStream.format("parquet").option("path", output_dir)
+              .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True))
+    return start_with_state_on_disk(spark, writer)
 
 
 def segment_counts(features: DataFrame, centres) -> DataFrame:
