@@ -109,8 +109,11 @@ def store_flags(location: Column | str, stores) -> Column:
     loc = F.col(location) if isinstance(location, str) else location
     if not stores:
         return F.array().cast("array<int>")
-    position = F.array_position(F.array(*[F.lit(c) for c in stores]), loc)
-    return F.transform(F.sequence(F.lit(1), F.lit(len(stores))), lambda i: (i == position).cast("int"))
+    position = F.array_position(F.array(*[F.lit(c) for c in stores]), loc).cast("int")
+    # Repeated values compile to plain loops, which a function called for every flag does not.
+    found = F.concat(F.array_repeat(F.lit(0), position - 1), F.array(F.lit(1)),
+                     F.array_repeat(F.lit(0), F.lit(len(stores)) - position))
+    return F.when(position > 0, found).otherwise(F.array_repeat(position, len(stores)))
 
 
 def decode_store(flags: Column | str, stores) -> Column:
@@ -151,6 +154,5 @@ def layout_features(rows: DataFrame, stores) -> DataFrame:
 def add_vectors(rows: DataFrame, stores) -> DataFrame:
     """``rows`` with ``store_flags`` and ``features``."""
     return rows.withColumn("store_flags", store_flags("location", stores)).withColumn(
-        "features", F.concat(F.transform("counts", lambda v: v.cast("double")),
-                             F.array(F.col("hour").cast("double")),
-                             F.transform("store_flags", lambda v: v.cast("double"))))
+        "features", F.concat(F.col("counts").cast("array<double>"), F.array(F.col("hour").cast("double")),
+                             F.col("store_flags").cast("array<double>")))
