@@ -16,3 +16,10 @@ def test_store_flags_of_known_unknown_and_missing_stores(spark):
     found = [r[0] for r in rows.select(store_flags("location", ["1", "2", "3"])).collect()]
     assert found == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [None] * 3]
     assert "lambda" not in rows.select(store_flags(F.col("location"), ["1", "2"]))._jdf.queryExecution().toString()
+
+
+def test_two_feature_mixture_reads_each_pair_once(spark, data_root, monkeypatch):
+    read, fit = [], gmm.fit_fixed_iterations
+    monkeypatch.setattr(gmm, "fit_fixed_iterations", lambda base, *a, **k: read.append(base) or fit(base, *a, **k))
+    rows, found = given_start_mixture(prepare(spark, f"{data_root}/sf0.001"))
+    assert read[0].count() == rows.select("x2").distinct().count() < found.n == rows.count()
