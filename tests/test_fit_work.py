@@ -23,3 +23,20 @@ def test_two_feature_mixture_reads_each_pair_once(spark, data_root, monkeypatch)
     monkeypatch.setattr(gmm, "fit_fixed_iterations", lambda base, *a, **k: read.append(base) or fit(base, *a, **k))
     rows, found = given_start_mixture(prepare(spark, f"{data_root}/sf0.001"))
     assert read[0].count() == rows.select("x2").distinct().count() < found.n == rows.count()
+
+
+def test_densities_look_up_what_flags_add():
+    draw = np.random.default_rng(3)
+    h, block, n = 3, 4, 50
+    spread = draw.normal(size=(2, h + block, h + block))
+    mix = gmm.Mixture(np.array([0.3, 0.7]), draw.normal(size=(2, h + block)),
+                      spread @ spread.transpose(0, 2, 1) + np.eye(h + block))
+    x = VectorBatch(draw.normal(size=(n, h)), draw.integers(-1, block, n), np.ones(n), block)
+    inverse, logdet = mix.factors(block)
+    assert np.allclose(inverse[:, :block, block:], 0)
+    found = gmm._log_weighted_densities(x, mix.means, mix.weights, inverse, logdet)
+    for j in range(2):
+        gap = x.full() - mix.means[j]
+        far = (gap * np.linalg.solve(mix.covs[j], gap.T).T).sum(axis=1)
+        expected = np.log(mix.weights[j]) - 0.5 * (far + np.linalg.slogdet(2 * np.pi * mix.covs[j])[1])
+        assert np.allclose(found[:, j], expected)
