@@ -40,3 +40,14 @@ def test_densities_look_up_what_flags_add():
         far = (gap * np.linalg.solve(mix.covs[j], gap.T).T).sum(axis=1)
         expected = np.log(mix.weights[j]) - 0.5 * (far + np.linalg.slogdet(2 * np.pi * mix.covs[j])[1])
         assert np.allclose(found[:, j], expected)
+
+
+def test_inertia_is_added_up_once_for_fits_that_stop_by_centres(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    x = np.concatenate([draw.normal(size=(60, 2)), draw.normal(size=(60, 2)) + 3])
+    rows = spark.createDataFrame([(r,) for r in x.tolist()], "features array<double>")
+    plans, lloyd_pass = [], km.lloyd_pass
+    monkeypatch.setattr(km, "lloyd_pass", lambda base, plan, *a: plans.append(plan) or lloyd_pass(base, plan, *a))
+    fit = km.lloyd(rows, {0: km.FitSpec(x[:2])}, 2, stop="centres")[0]
+    assert [plan[0][3] is not None for plan in plans] == [False] * (len(plans) - 1) + [True]
+    assert np.isclose(fit.inertia, ((x[:, None] - fit.centres) ** 2).sum(axis=2).min(axis=1).sum())
