@@ -4,9 +4,10 @@ One row per (order, lower-case part type, derived store, derived order
 time, derived coordinates) with the summed quantity, so the segmentation
 jobs can run on order data that has no tills.  Order dates are all at
 midnight, so an hour is derived from the order key; stores and
-coordinates are derived from the customer's nation.  Joins are left to
-Catalyst and adaptive execution (all four tables grow with the data);
-the aggregation key starts with the order key the joins are partitioned on.
+coordinates are derived from the customer's nation.  All four tables grow
+with the data, so the lines are dealt to a number of tasks that grows with
+them, by part for its type and by order for the rest.  Orders get their
+customer's nation first, and the aggregation keeps the lines' last dealing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketlens.operators.joins import bounded_broadcast, parts_for
 from ticketlens.sources.tables import read_declared, table_path
 
 LINEITEM = T.StructType([T.StructField("l_orderkey", T.LongType()), T.StructField("l_partkey", T.LongType()),
@@ -30,9 +32,15 @@ def transactions_view(spark: SparkSession, folder: str) -> DataFrame:
     part = read_declared(spark, table_path(folder, "part"), PART, "part")
     orders = read_declared(spark, table_path(folder, "orders"), ORDERS, "orders")
     cust = read_declared(spark, table_path(folder, "customer"), CUSTOMER, "customer")
-    joined = (li.join(part, li["l_partkey"] == part["p_partkey"])
-              .join(orders, li["l_orderkey"] == orders["o_orderkey"])
-              .join(cust, orders["o_custkey"] == cust["c_custkey"]))
+    parts = parts_for(spark, li.count())
+    types = bounded_broadcast(part)
+    if types is part:
+        li, types = li.repartition(parts, "l_partkey"), part.repartition(parts, "p_partkey")
+    typed = li.join(types, li["l_partkey"] == part["p_partkey"]).select("l_orderkey", "p_type", "l_quantity")
+    placed = (orders.join(cust, orders["o_custkey"] == cust["c_custkey"])
+              .select("o_orderkey", "o_orderdate", "c_nationkey"))
+    joined = typed.repartition(parts, "l_orderkey").join(
+        placed.repartition(parts, "o_orderkey"), F.col("l_orderkey") == F.col("o_orderkey"))
     nation = F.col("c_nationkey") % 9
     keyed = joined.select(
         F.col("l_orderkey").alias("ticket_id"),
