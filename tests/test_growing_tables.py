@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from helpers import SIX_TICKETS, line_rows, lines_frame, menu_frame, sites_frame
+
 from ticketlens.operators import joins
+from ticketlens.operators.cleaning import check_lines, item_names
+from ticketlens.operators.features import ticket_rows
 from ticketlens.sources.shared import transactions_view
 
 
@@ -32,3 +36,22 @@ def test_more_order_lines_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
         many = transactions_view(spark, str(tmp_path))
         assert many.rdd.getNumPartitions() == 30 > usual
         assert {tuple(r) for r in many.collect()} == expected
+
+
+def test_lines_are_shuffled_once_on_their_way_to_ticket_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 5)
+    # Made-up lines: one name is spelled with a combining accent and one line comes twice.
+    tickets = [*SIX_TICKETS, (7, " Cafe\u0301 ", 2, "1", "2024-01-01 12:05:00"), (7, "tea", 1, "1", "2024-01-01 12:05:00"),
+               (7, None, 1, "1", "2024-01-01 12:05:00")]
+    rows = line_rows(tickets)
+    lines, menu = lines_frame(spark, [*rows, rows[0]]), menu_frame(spark, ("burger", "caf\u00e9", "fries", "salad", "shake"))
+    alone = check_lines(lines, menu, sites_frame(spark))
+    looked_up = check_lines(lines, menu, sites_frame(spark), known=item_names(lines))
+    assert sorted(looked_up.table.collect()) == sorted(alone.table.collect())
+    assert looked_up.clean.count() == len(rows) - 2
+
+    result = ticket_rows(looked_up.clean, ("burger", "caf\u00e9", "fries", "salad", "shake"))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ticket_id") == 1
+    assert "Exchange hashpartitioning(line_id" not in plan
+    assert {r["ticket_id"]: r["counts"] for r in result.collect()}[7] == [0, 2, 0, 0, 0]

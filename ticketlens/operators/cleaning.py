@@ -10,7 +10,8 @@ so every distinct ``line_id`` lands in exactly one of the two outputs.
 Both outputs come from one checked frame, and both small dimension
 tables (menu, store registry) are broadcast behind a size check, so the
 heavy side is scanned once and shuffled once (for the ``line_id``
-de-duplication).
+de-duplication).  That shuffle deals the lines by ticket, so grouping
+clean lines by ticket needs no other.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import normalise_python, with_normalised_name
-from ticketlens.operators.joins import bounded_broadcast
+from ticketlens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, parts_for
+from ticketlens.session import persist
 
 CLEAN_COLUMNS = ["line_id", "ticket_id", "item_name", "item_count", "location",
                  "order_timestamp", "lat", "long", "ingested_at"]
@@ -59,6 +61,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*[c for c in lines.columns if c != "note"]).distinct()
 
 
+def item_names(lines: DataFrame) -> DataFrame | None:
+    """Every different item name of ``lines`` (``raw_name``) and its normalised form; None if they are too many to broadcast."""
+    raw = lines.select(F.col("item_name").alias("raw_name")).where(F.col("raw_name").isNotNull()).distinct()
+    names = persist(with_normalised_name(raw, "raw_name", "norm_name"))
+    return names if names.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT else None
+
+
 def menu_names(menu: DataFrame) -> DataFrame:
     """Distinct normalised menu names, column ``menu_name``.
 
@@ -77,10 +86,20 @@ def registry_locations(sites: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, menu: DataFrame, sites: DataFrame,
-                deduplicate: bool = True) -> CheckedLines:
-    """Split raw lines into clean lines and quarantined lines."""
-    base = distinct_lines(lines) if deduplicate else lines
-    base = with_normalised_name(base, "item_name", "norm_name")
+                deduplicate: bool = True, known: DataFrame | None = None) -> CheckedLines:
+    """Split raw lines into clean lines and quarantined lines.
+
+    ``known`` holds the normalised form of every name (see ``item_names``). Without
+    it, each line's name is normalised by itself.
+    """
+    base = lines
+    if deduplicate:
+        # Copies of a line belong to the same ticket.
+        base = distinct_lines(lines.repartition(parts_for(lines.sparkSession, lines.count()), "ticket_id"))
+    if known is None:
+        base = with_normalised_name(base, "item_name", "norm_name")
+    else:
+        base = base.join(F.broadcast(known), base["item_name"] == known["raw_name"], "left").drop("raw_name")
     names = bounded_broadcast(menu_names(menu))
     stores = bounded_broadcast(registry_locations(sites))
     joined = (base

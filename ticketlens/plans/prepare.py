@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators.cleaning import CheckedLines, check_lines, clean_view, quarantine_view
+from ticketlens.operators.cleaning import CheckedLines, check_lines, clean_view, item_names, quarantine_view
 from ticketlens.operators.features import add_vectors, store_position, ticket_rows
 from ticketlens.operators.vectors import Layout, distinct_vectors
 from ticketlens.operators.vocabulary import FeatureSpace, item_vocabulary_list, store_vocabulary_list
@@ -41,18 +41,27 @@ class Prepared:
     def waits(self) -> DataFrame:
         return read_ticket_waits(self.spark, self.folder)
 
+    @cached_property
+    def names(self) -> DataFrame | None:
+        return item_names(self.lines)
+
     @cached_property
     def checked(self) -> CheckedLines:
-        return check_lines(self.lines, self.menu, self.sites)
+        return check_lines(self.lines, self.menu, self.sites, known=self.names)
 
     @cached_property
     def clean(self) -> DataFrame:
         return persist(self.checked.clean)
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """The clean lines with their redelivered copies, for steps that ask only which values there are."""
+        return check_lines(self.lines, self.menu, self.sites, deduplicate=False, known=self.names).clean
+
     @cached_property
     def space(self) -> FeatureSpace:
         return FeatureSpace(tuple(item_vocabulary_list(self.menu)),
-                            tuple(store_vocabulary_list(self.clean)))
+                            tuple(store_vocabulary_list(self.delivered)))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -62,7 +71,8 @@ class Prepared:
         store's flag. The flags and the whole vector are built from these where a
         step asks for them, so a kept row does not grow with the number of stores.
         """
-        rows = ticket_rows(self.clean, self.space.items)
+        # Lines are read once here, so they are not kept beside the rows made from them.
+        rows = ticket_rows(self.__dict__.get("clean", self.checked.clean), self.space.items)
         compact = persist(rows.withColumn("hot", store_position("location", self.space.stores)))
         return add_vectors(compact, self.space.stores)
 
@@ -100,7 +110,7 @@ class Prepared:
         """The clean lines and the quarantine written at ``path``; later steps start from these clean lines."""
         table = self.spark.read.schema(self.checked.table.schema).parquet(path)
         clean, quarantine = clean_view(table), quarantine_view(table)
-        self.__dict__["clean"] = clean
+        self.__dict__["clean"] = self.__dict__["delivered"] = clean
         return clean, quarantine
 
 
