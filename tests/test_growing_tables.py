@@ -7,6 +7,7 @@ from helpers import SIX_TICKETS, line_rows, lines_frame, menu_frame, sites_frame
 from ticketlens.operators import joins
 from ticketlens.operators.cleaning import check_lines, item_names
 from ticketlens.operators.features import ticket_rows
+from ticketlens.plans.segment_jobs import store_segment_map
 from ticketlens.sources.shared import transactions_view
 
 
@@ -55,3 +56,14 @@ def test_lines_are_shuffled_once_on_their_way_to_ticket_rows(spark, monkeypatch)
     assert plan.count("Exchange hashpartitioning(ticket_id") == 1
     assert "Exchange hashpartitioning(line_id" not in plan
     assert {r["ticket_id"]: r["counts"] for r in result.collect()}[7] == [0, 2, 0, 0, 0]
+
+
+def test_the_written_store_map_is_not_worked_out_again(spark, tmp_path):
+    tables = {"ticket_lines": lines_frame(spark, line_rows(SIX_TICKETS)), "menu_items": menu_frame(spark),
+              "store_sites": sites_frame(spark)}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    result = store_segment_map(spark, str(tmp_path), str(tmp_path / "out"))
+    assert result.storageLevel.useMemory
+    written = spark.read.csv(str(tmp_path / "out" / "store_locations"), header=True)
+    assert written.count() == result.count() >= 3

@@ -116,8 +116,9 @@ def tied_store_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_map(p: Prepared, modes: DataFrame) -> DataFrame:
     """Distinct till coordinates of each store joined to its most common segment(s)."""
-    coords = p.clean.select("location", "lat", "long").distinct()
-    return (coords.join(bounded_broadcast(modes.select("store", LABEL)),
+    coords = p.delivered.select("location", "lat", "long").distinct()
+    # The size check before the broadcast counts the modes, and the join reads them.
+    return (coords.join(bounded_broadcast(persist(modes.select("store", LABEL))),
                         F.col("location") == F.col("store"), "left")
             .select("location", "lat", "long", "store", LABEL))
 
@@ -126,7 +127,7 @@ def store_segment_map(spark: SparkSession, folder: str, output_dir: str | None =
     """The store map, written as a CSV folder with a header and no row numbers."""
     p = prepare(spark, folder)
     out = job_output(spark, "store-map", output_dir)
-    result = store_map(p, Segments(p).modes())
+    result = persist(store_map(p, Segments(p).modes()))
     write_rows_csv(result, f"{out}/store_locations")
     return result
 
