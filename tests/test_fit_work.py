@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketlens.operators import gmm
 from ticketlens.operators import kmeans as km
 from ticketlens.operators.features import store_flags
-from ticketlens.operators.vectors import VectorBatch
+from ticketlens.operators.vectors import Layout, VectorBatch, pack_vectors, read_batches
 from ticketlens.plans.mixture_jobs import given_start_mixture
 from ticketlens.plans.prepare import prepare
 
@@ -51,3 +51,22 @@ def test_inertia_is_added_up_once_for_fits_that_stop_by_centres(spark, monkeypat
     fit = km.lloyd(rows, {0: km.FitSpec(x[:2])}, 2, stop="centres")[0]
     assert [plan[0][3] is not None for plan in plans] == [False] * (len(plans) - 1) + [True]
     assert np.isclose(fit.inertia, ((x[:, None] - fit.centres) ** 2).sum(axis=2).min(axis=1).sum())
+
+
+def test_packed_vectors_keep_every_value_and_subset(spark):
+    data = [([i % 7, 40_000 * (i % 2)], i / 3, i % 4 if i % 5 else None, i + 1, [None, "a", "b"][i % 3]) for i in range(300)]
+    rows = spark.createDataFrame(data, "counts array<bigint>, part double, hot int, n bigint, side string").repartition(3)
+    packed, layout = pack_vectors(rows, Layout(("counts", "part"), "hot", 4, "n"), 7, "side")
+    found = []
+    for x, batch in read_batches(packed.toArrow().to_batches(), layout, 7):
+        found += [(*v, w, batch.column("side")[0].as_py()) for v, w in zip(x.full().tolist(), x.weight)]
+    expected = [(*c, p, *[float(hot == j) for j in range(4)], n, side) for c, p, hot, n, side in data]
+    assert sorted(found, key=lambda r: r[-2]) == expected
+
+
+def test_passes_of_a_fit_scan_packed_vectors(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("array(double(id % 50), double(id % 7)) AS features").coalesce(2)
+    scanned, lloyd_pass = [], km.lloyd_pass
+    monkeypatch.setattr(km, "lloyd_pass", lambda base, *a: scanned.append(base.count()) or lloyd_pass(base, *a))
+    fit = km.lloyd(rows, {0: km.FitSpec(np.array([[5.0, 3.0], [40.0, 3.0]]))}, 2)[0]
+    assert fit.tickets.sum() == 3000 and max(scanned) <= 4
